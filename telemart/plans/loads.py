@@ -65,7 +65,8 @@ class LoadOutcome:
     rejected: int
     status: str
     staging_path: str | None = None
-    message: str | None = None
+    first_id: int | None = None
+    last_id: int | None = None
 
 
 def _new_run_id() -> str:
@@ -103,8 +104,10 @@ def _quarantine(wh: W.Warehouse, rejected: DataFrame, table: str, run_id: str) -
     )
 
 
-def _append_with_ids(wh: W.Warehouse, rows: DataFrame, table: str, run_id: str, sort_by: Iterable[str] = ()) -> int:
-    """Append rows with unique surrogate ids; return how many were written.
+def _append_with_ids(
+    wh: W.Warehouse, rows: DataFrame, table: str, run_id: str, sort_by: Iterable[str] = ()
+) -> tuple[int, int, int]:
+    """Append rows with unique surrogate ids; return (rows written, first id, last id).
 
     Ids are ``next_id + monotonically_increasing_id()``: unique, not dense, assigned once
     while writing. The last id used is recorded in the id-sequence table.
@@ -118,9 +121,10 @@ def _append_with_ids(wh: W.Warehouse, rows: DataFrame, table: str, run_id: str,
         rows, lambda d: wh.append(d, table), f"append_{table}_{run_id}",
         inserted=F.count(F.lit(1)), last_id=F.max("id"),
     )
+    last = int(counts["last_id"]) if counts["inserted"] else start - 1
     if counts["inserted"]:
-        wh.record_last_id(table, counts["last_id"], run_id)
-    return int(counts["inserted"])
+        wh.record_last_id(table, last, run_id)
+    return int(counts["inserted"]), start, last
 
 
 def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body) -> LoadOutcome:
@@ -269,7 +273,9 @@ def load_mobile(
         facts = new.withColumns({
             "inserido_em": F.current_timestamp(), "fonte_arquivo": F.col("member"),
         })
-        inserted = _append_with_ids(wh, facts, W.FATO_MOVEL, run_id, sort_by=["data_referencia", "cod_ibge"])
+        inserted, first_id, last_id = _append_with_ids(
+            wh, facts, W.FATO_MOVEL, run_id, sort_by=["data_referencia", "cod_ibge"]
+        )
         rejected_n = int(counts["rejected"]) + int(key_rejected)
         if on_duplicate == "first":
             offered = int(counts["offered"])
@@ -277,7 +283,7 @@ def load_mobile(
             offered = int(valid.select(*keys).distinct().count()) + int(counts["rejected"])
         skipped = offered - rejected_n - inserted
         return LoadOutcome(W.FATO_MOVEL, source, run_id, offered, inserted, skipped, rejected_n,
-                           _status(rejected_n), wh.staging_path(W.FATO_MOVEL, run_id))
+                           _status(rejected_n), wh.staging_path(W.FATO_MOVEL, run_id), first_id, last_id)
 
     return _audited(wh, W.FATO_MOVEL, source, run_id, body)
 
@@ -349,9 +355,11 @@ def load_broadband(
         target = wh.table(W.FATO_BANDA_LARGA).where(_window_months(years))
         new = exclude_existing_keys(firsts, target, keys, null_safe=null_safe)
         facts = new.withColumns({"inserido_em": F.current_timestamp(), "fonte_arquivo": F.col("archive")})
-        inserted = _append_with_ids(wh, facts, W.FATO_BANDA_LARGA, run_id, sort_by=["data_referencia", "cod_ibge"])
+        inserted, first_id, last_id = _append_with_ids(
+            wh, facts, W.FATO_BANDA_LARGA, run_id, sort_by=["data_referencia", "cod_ibge"]
+        )
         offered, rej = int(counts["offered"]), int(counts["rejected"])
         return LoadOutcome(W.FATO_BANDA_LARGA, source, run_id, offered, inserted, offered - rej - inserted,
-                           rej, _status(rej), wh.staging_path(W.FATO_BANDA_LARGA, run_id))
+                           rej, _status(rej), wh.staging_path(W.FATO_BANDA_LARGA, run_id), first_id, last_id)
 
     return _audited(wh, W.FATO_BANDA_LARGA, source, run_id, body)

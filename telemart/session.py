@@ -39,20 +39,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    When the setting is unset and Spark runs in local mode (tests, single-machine use),
-    a fresh folder under the system temp directory is created and registered. On a
-    cluster the setting must point at storage every executor can reach, so an unset
-    value is an error there.
+    When neither is set and Spark runs in local mode (tests, single-machine use), a fresh
+    folder under the system temp directory is registered as the checkpoint directory.
+    On a cluster the setting must point at storage every executor can reach, so an
+    unset value is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="telemart-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
