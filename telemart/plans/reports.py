@@ -58,9 +58,14 @@ def _pct(num: str, den: str):
 
 # --------------------------------------------------------------------------- mobile
 
-def market_share(wh: W.Warehouse) -> DataFrame:
-    """Each operator's mobile subscriptions and share per month and state."""
-    f = with_operator(with_geography(wh.table(W.FATO_MOVEL), wh), wh)
+def market_share(wh: W.Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """Each operator's mobile subscriptions and share per month and state.
+
+    ``facts`` defaults to the whole mobile fact table; pass a month-filtered subset to
+    recompute only those months.
+    """
+    facts = wh.table(W.FATO_MOVEL) if facts is None else facts
+    f = with_operator(with_geography(facts, wh), wh)
     g = f.groupBy(
         "data_referencia", "ano", "mes", "sigla_uf", "nome_estado", "nome_regiao",
         "nome_operadora", "grupo_economico",
