@@ -28,7 +28,7 @@ from telemart.functions.text import strip_whitespace
 # allowed, separator allowed) and followed by a separator or the end, or plain text.
 _FIELD_PATTERN = r'(?<=^|{sep})("(?:[^"]|"")*"(?={sep}|$)|[^{sep}]*)'
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def _as_column(col: Column | str) -> Column:
@@ -102,10 +102,13 @@ def member_layouts(
 ) -> DataFrame:
     """One row per ``suffix`` member of a line table, describing how to read it.
 
-    Columns: ``archive, member_idx, member, header, n_header, data_lines, max_fields``,
+    Columns: ``archive, member_idx, member, header, n_header, data_lines, max_fields,
+    decode_errors``,
     ``pos_<canonical>`` (array of 0-based positions, one per alias, -1 when absent),
     ``has_<canonical>``, ``periods`` (array of ``struct(idx, label)`` month columns,
-    empty unless ``periods``) and ``failure`` ('excess_fields', 'no_code_column' or NULL).
+    empty unless ``periods``) and ``failure`` ('decode_error' when extraction marked the
+    member undecodable, 'excess_fields' when a line has more fields than the header,
+    'no_code_column', or NULL).
     """
     csv = F.lower(F.col("member")).endswith(suffix.lower())
     headers = (
@@ -113,11 +116,22 @@ def member_layouts(
         .select("archive", F.col("member_idx").cast("int").alias("member_idx"), "member",
                 header_names("line", sep).alias("header"))
     )
+    # Members whose header could not be decoded appear only through their marker row.
+    unreadable = (
+        lines.where((F.col("line_no") < 0) & csv)
+        .select("archive", F.col("member_idx").cast("int").alias("member_idx"), "member",
+                F.array().cast("array<string>").alias("header"))
+        .join(headers.select("archive", "member_idx"), ["archive", "member_idx"], "left_anti")
+        .dropDuplicates(["archive", "member_idx"])
+    )
+    headers = headers.unionByName(unreadable)
+    data = F.col("line_no") >= 1
     stats = (
-        lines.where((F.col("line_no") >= 1) & csv)
+        lines.where((F.col("line_no") != 0) & csv)
         .groupBy(F.col("archive"), F.col("member_idx").cast("int").alias("member_idx"))
-        .agg(F.count(F.lit(1)).alias("data_lines"),
-             F.max(F.size(split_fields("line", sep))).alias("max_fields"))
+        .agg(F.count_if(data).alias("data_lines"),
+             F.max(F.when(data, F.size(split_fields("line", sep)))).alias("max_fields"),
+             F.count_if(F.col("line_no") < 0).alias("decode_errors"))
     )
     layout = headers.join(stats, ["archive", "member_idx"], "left").withColumns({
         "n_header": F.size("header"),
@@ -138,7 +152,8 @@ def member_layouts(
         cols["periods"] = F.array().cast("array<struct<idx:int,label:string>>")
     layout = layout.withColumns(cols)
     failure = (
-        F.when(F.col("max_fields") > F.col("n_header"), F.lit("excess_fields"))
+        F.when(F.coalesce(F.col("decode_errors"), F.lit(0)) > 0, F.lit("decode_error"))
+        .when(F.col("max_fields") > F.col("n_header"), F.lit("excess_fields"))
         .when(~F.col("has_cod_ibge"), F.lit("no_code_column"))
     )
     return layout.withColumn("failure", failure)
@@ -164,7 +179,7 @@ def member_cells(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFr
     Members whose lines exceed their header give no rows. Positions a short line lacks
     give NULL values.
     """
-    ok = layouts.where(~F.coalesce(F.col("max_fields") > F.col("n_header"), F.lit(False)))
+    ok = layouts.where(~F.coalesce(F.col("failure").isin("excess_fields", "decode_error"), F.lit(False)))
     parsed = parsed_lines(lines, ok.select("archive", "member_idx", "member", "header"), sep)
     return parsed.select(
         "archive", "member_idx", "member", "line_no",
