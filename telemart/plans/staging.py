@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.functions.parsing import exact_int, lenient_int, split_period
-from telemart.functions.text import canonical_operator, split_measure_null, split_measure_zero, title_case
+from telemart.functions.text import canonical_operator, contains_any, split_measure_zero, title_case
 from telemart.operators.joins import bounded_broadcast
+from telemart.operators.partitioning import spread_if_narrow
 from telemart.session import checkpoint_root
 from telemart.sources.lines import member_layouts, parsed_lines, pick
 from telemart.sources.manifest import read_flag
 
 ALIASES = {presets.MOBILE: presets.MOBILE_ALIASES, presets.BROADBAND: presets.BROADBAND_ALIASES}
 
+LINE_KEY = ("archive", "member_idx", "line_no")
+
 MOBILE_BUCKETS = tuple(presets.BILLING_RULES) + tuple(presets.GENERATION_RULES)
 MEDIUM_BUCKETS = tuple(presets.MEDIUM_RULES)
 
@@ -50,7 +53,7 @@ def service_layouts(
     shared checkpoint folder, so later size checks and broadcasts do not scan the lines
     again.
     """
-    layouts = member_layouts(lines, ALIASES[service], periods=service == presets.MOBILE)
+    layouts = member_layouts(spread_if_narrow(lines, *LINE_KEY), ALIASES[service], periods=service == presets.MOBILE)
     layouts = layouts.withColumn("service", F.lit(service)).withColumn(
         "read", read_flag("member", "service", years)
     )
@@ -95,43 +98,47 @@ def mobile_staged_rows(
         (F.size("periods") > 0).alias("is_wide"),
         in_window.cast(slot_type).alias("slots"),
     )
-    rows = parsed_lines(lines, bounded_broadcast(usable))
-    long_slot = F.array(F.struct(
-        F.lit(-1).alias("idx"), F.lit(None).cast("int").alias("ano"), F.lit(None).cast("bigint").alias("mes")
-    ))
-    rows = rows.withColumn("slot", F.explode(F.when(F.col("is_wide"), F.col("slots")).otherwise(long_slot)))
+    rows = parsed_lines(spread_if_narrow(lines, *LINE_KEY), bounded_broadcast(usable))
+    # Line-level values first (once per line), then one row per in-window month column.
     wide = F.col("is_wide")
-    slot = F.col("slot")
-    count = F.when(wide, F.get(F.col("fields"), slot["idx"])).otherwise(
-        F.when(F.col("has_acessos"), _pick("acessos", aliases))
-    )
-    ano = F.when(wide, slot["ano"]).otherwise(
-        F.coalesce(lenient_int(_pick("ano", aliases)).cast("int"), F.lit(start))
-    )
-    mes = F.when(wide, slot["mes"]).otherwise(
-        F.when(F.col("has_mes"), exact_int(_pick("mes", aliases))).otherwise(F.lit(1).cast("long"))
-    )
-    typed = rows.select(
-        "archive", "member_idx", "line_no",
-        F.when(wide, slot["idx"] + 1).otherwise(0).cast("int").alias("period_pos"),
-        ano.cast("int").alias("ano"),
-        mes.cast("long").alias("mes"),
+    cells = F.when(wide, F.transform("slots", lambda s: F.struct(
+        s["idx"].alias("idx"), s["ano"].alias("ano"), s["mes"].alias("mes"),
+        F.get(F.col("fields"), s["idx"]).alias("raw"),
+    ))).otherwise(F.array(F.struct(
+        F.lit(-1).alias("idx"),
+        F.coalesce(lenient_int(_pick("ano", aliases)).cast("int"), F.lit(start)).alias("ano"),
+        F.when(F.col("has_mes"), exact_int(_pick("mes", aliases))).otherwise(F.lit(1).cast("long")).alias("mes"),
+        F.when(F.col("has_acessos"), _pick("acessos", aliases)).alias("raw"),
+    )))
+    geracao, cobranca = _pick("geracao", aliases), _pick("cobranca", aliases)
+    flags = {
+        f"_{name}": F.coalesce(contains_any(label, tokens), F.lit(False))
+        for label, rules in ((cobranca, presets.BILLING_RULES), (geracao, presets.GENERATION_RULES))
+        for name, tokens in rules.items()
+    }
+    per_line = rows.select(
+        "archive", "member_idx", "line_no", "member", wide.alias("is_wide"),
         exact_int(_pick("cod_ibge", aliases)).alias("cod_ibge"),
         _pick("empresa", aliases).alias("empresa"),
-        _pick("geracao", aliases).alias("geracao"),
-        _pick("cobranca", aliases).alias("cobranca"),
-        lenient_int(count, 0).alias("acessos_total"),
-        "member",
-    ).where(
-        F.col("ano").between(start, end) & F.col("cod_ibge").isNotNull() & F.col("mes").isNotNull()
-    )
-    buckets = {
-        **split_measure_null("cobranca", "acessos_total", presets.BILLING_RULES),
-        **split_measure_null("geracao", "acessos_total", presets.GENERATION_RULES),
-    }
-    typed = typed.withColumn("operator", canonical_operator("empresa")).withColumns(
-        {k: v.cast("long") for k, v in buckets.items()}
-    )
+        geracao.alias("geracao"), cobranca.alias("cobranca"),
+        *[v.alias(k) for k, v in flags.items()],
+        cells.alias("cells"),
+    ).where(F.col("cod_ibge").isNotNull())
+    per_line = per_line.withColumn("operator", canonical_operator("empresa"))
+    slot = F.col("slot")
+    typed = per_line.withColumn("slot", F.explode("cells")).select(
+        "archive", "member_idx", "line_no",
+        F.when(F.col("is_wide"), slot["idx"] + 1).otherwise(0).cast("int").alias("period_pos"),
+        slot["ano"].cast("int").alias("ano"),
+        slot["mes"].cast("long").alias("mes"),
+        "cod_ibge", "operator",
+        lenient_int(slot["raw"], 0).alias("acessos_total"),
+        *[F.col(f"_{name}") for name in MOBILE_BUCKETS],
+        "member", "empresa", "geracao", "cobranca",
+    ).where(F.col("ano").between(start, end) & F.col("mes").isNotNull())
+    typed = typed.withColumns({
+        name: F.when(F.col(f"_{name}"), F.col("acessos_total")).cast("long") for name in MOBILE_BUCKETS
+    })
     cols = list(MOBILE_STAGED_COLUMNS) + (["empresa", "geracao", "cobranca"] if keep_raw else [])
     return typed.select(*cols)
 
@@ -157,7 +164,7 @@ def broadband_staged_rows(
         "archive", "member_idx", "member",
         *[f"pos_{c}" for c in aliases], *[f"has_{c}" for c in aliases],
     )
-    rows = parsed_lines(lines, bounded_broadcast(usable))
+    rows = parsed_lines(spread_if_narrow(lines, *LINE_KEY), bounded_broadcast(usable))
     ano = F.when(F.col("has_ano"), lenient_int(_pick("ano", aliases))).otherwise(F.lit(start).cast("long"))
     mes = F.when(F.col("has_mes"), exact_int(_pick("mes", aliases))).otherwise(F.lit(1).cast("long"))
     typed = rows.select(
