@@ -114,11 +114,8 @@ def _append_with_ids(
     """
     start = wh.next_id(table)
     rows = rows.withColumn("id", F.lit(start) + F.monotonically_increasing_id())
-    sort_by = list(sort_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by)
     counts = _write_observed(
-        rows, lambda d: wh.append(d, table), f"append_{table}_{run_id}",
+        rows, lambda d: wh.append(d, table, tuple(sort_by)), f"append_{table}_{run_id}",
         inserted=F.count(F.lit(1)), last_id=F.max("id"),
     )
     last = int(counts["last_id"]) if counts["inserted"] else start - 1
@@ -274,7 +271,7 @@ def load_mobile(
             "inserido_em": F.current_timestamp(), "fonte_arquivo": F.col("member"),
         })
         inserted, first_id, last_id = _append_with_ids(
-            wh, facts, W.FATO_MOVEL, run_id, sort_by=["data_referencia", "cod_ibge"]
+            wh, facts, W.FATO_MOVEL, run_id, sort_by=["cod_ibge"]
         )
         rejected_n = int(counts["rejected"]) + int(key_rejected)
         if on_duplicate == "first":
@@ -356,7 +353,7 @@ def load_broadband(
         new = exclude_existing_keys(firsts, target, keys, null_safe=null_safe)
         facts = new.withColumns({"inserido_em": F.current_timestamp(), "fonte_arquivo": F.col("archive")})
         inserted, first_id, last_id = _append_with_ids(
-            wh, facts, W.FATO_BANDA_LARGA, run_id, sort_by=["data_referencia", "cod_ibge"]
+            wh, facts, W.FATO_BANDA_LARGA, run_id, sort_by=["cod_ibge"]
         )
         offered, rej = int(counts["offered"]), int(counts["rejected"])
         return LoadOutcome(W.FATO_BANDA_LARGA, source, run_id, offered, inserted, offered - rej - inserted,

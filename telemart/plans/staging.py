@@ -17,7 +17,7 @@ from telemart.functions.parsing import exact_int, lenient_int, split_period
 from telemart.functions.text import canonical_operator, contains_any, split_measure_zero, title_case
 from telemart.operators.joins import bounded_broadcast
 from telemart.operators.partitioning import spread_if_narrow
-from telemart.session import checkpoint_root
+from telemart.session import materialize as materialize_df
 from telemart.sources.lines import member_layouts, parsed_lines, pick
 from telemart.sources.manifest import read_flag
 
@@ -50,16 +50,15 @@ def service_layouts(
     ``read`` (member_manifest rule) added.
 
     The result is one row per member; with ``materialize`` it is checkpointed to the
-    shared checkpoint folder, so later size checks and broadcasts do not scan the lines
-    again.
+    shared checkpoint folder (written once), so later size checks and broadcasts do not
+    scan the lines again.
     """
     layouts = member_layouts(spread_if_narrow(lines, *LINE_KEY), ALIASES[service], periods=service == presets.MOBILE)
     layouts = layouts.withColumn("service", F.lit(service)).withColumn(
         "read", read_flag("member", "service", years)
     )
     if materialize:
-        checkpoint_root(lines.sparkSession)
-        layouts = layouts.checkpoint(eager=True)
+        layouts = materialize_df(layouts, "layouts")
     return layouts
 
 

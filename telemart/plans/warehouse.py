@@ -133,12 +133,22 @@ class Warehouse:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
-    def append(self, df: DataFrame, name: str) -> None:
+    def append(self, df: DataFrame, name: str, sort_by: tuple[str, ...] = ()) -> None:
+        """Append rows (cast to the table schema).
+
+        Partitioned tables are rebalanced on their partition columns first (adaptive
+        execution splits large months and merges small ones), so each month gets a few
+        well-sized files instead of one file per task; rows are sorted within files by
+        ``sort_by`` for tight Parquet statistics.
+        """
         schema = schema_of(name)
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        parts = PARTITIONS.get(name)
+        if parts:
+            out = out.hint("rebalance", *parts).sortWithinPartitions(*parts, *sort_by)
         writer = out.write.mode("append")
-        if name in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[name])
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
     def staging_path(self, table: str, run_id: str) -> str:

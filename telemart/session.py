@@ -69,3 +69,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan a single time (an
+    unpersisted reliable checkpoint computes it twice: once to count, once to save).
+    """
+    path = scratch_path(df.sparkSession, *(parts or ("materialized",)))
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
