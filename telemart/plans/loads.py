@@ -77,24 +77,37 @@ def _status(rejected: int) -> str:
     return W.STATUS_OK if rejected == 0 else W.STATUS_PARTIAL
 
 
-def _write_observed(df: DataFrame, write, name: str, **metrics) -> dict:
-    """Run ``write(observed_df)`` and return the named metrics gathered while writing."""
+def _write_observed(df: DataFrame, write, name: str, **metrics) -> dict | None:
+    """Run ``write(observed_df)`` and return the named metrics gathered while writing.
+
+    Returns None when Spark reports no metrics, which happens when adaptive execution
+    proves the input empty and removes the observed node; callers then count what was
+    written instead.
+    """
     obs = Observation(name)
     observed = df.observe(obs, *[expr.alias(k) for k, expr in metrics.items()])
     write(observed)
-    values = obs.get
+    try:
+        values = obs.get
+    except Exception:
+        return None
+    if not values:
+        return None
     return {k: (values.get(k) or 0) for k in metrics}
 
 
 def _stage(wh: W.Warehouse, table: str, run_id: str, checked: DataFrame) -> tuple[DataFrame, dict]:
     """Write validated candidates to the load's staging folder; return them read back."""
     path = wh.staging_path(table, run_id)
+    metrics = {"offered": F.count(F.lit(1)), "rejected": F.count_if(F.size("reasons") > 0)}
     counts = _write_observed(
-        checked, lambda d: d.write.mode("errorifexists").parquet(path), f"stage_{run_id}",
-        offered=F.count(F.lit(1)),
-        rejected=F.count_if(F.size("reasons") > 0),
+        checked, lambda d: d.write.mode("errorifexists").parquet(path), f"stage_{run_id}", **metrics
     )
-    return wh.spark.read.parquet(path), counts
+    staged = wh.spark.read.parquet(path)
+    if counts is None:
+        row = staged.agg(*[m.alias(k) for k, m in metrics.items()]).first()
+        counts = {k: row[k] or 0 for k in metrics}
+    return staged, counts
 
 
 def _quarantine(wh: W.Warehouse, rejected: DataFrame, table: str, run_id: str) -> None:
@@ -114,10 +127,13 @@ def _append_with_ids(
     """
     start = wh.next_id(table)
     rows = rows.withColumn("id", F.lit(start) + F.monotonically_increasing_id())
+    metrics = {"inserted": F.count(F.lit(1)), "last_id": F.max("id")}
     counts = _write_observed(
-        rows, lambda d: wh.append(d, table, tuple(sort_by)), f"append_{table}_{run_id}",
-        inserted=F.count(F.lit(1)), last_id=F.max("id"),
+        rows, lambda d: wh.append(d, table, tuple(sort_by)), f"append_{table}_{run_id}", **metrics
     )
+    if counts is None:
+        row = wh.table(table).where(F.col("id") >= start).agg(*[m.alias(k) for k, m in metrics.items()]).first()
+        counts = {k: row[k] or 0 for k in metrics}
     last = int(counts["last_id"]) if counts["inserted"] else start - 1
     if counts["inserted"]:
         wh.record_last_id(table, last, run_id)
@@ -186,9 +202,11 @@ def load_municipalities(
         _quarantine(wh, rejected, W.QUARANTINE_MUNICIPIOS, run_id)
         firsts = first_row_per_key(valid, ["cod_ibge"], ["nome_municipio", "sigla_uf", "capital"])
         new = exclude_existing_keys(firsts, wh.table(W.DIM_MUNICIPIOS), ["cod_ibge"])
-        inserted = _write_observed(
+        before = wh.table(W.DIM_MUNICIPIOS).count()
+        observed = _write_observed(
             new, lambda d: wh.append(d, W.DIM_MUNICIPIOS), f"dim_{run_id}", inserted=F.count(F.lit(1))
-        )["inserted"]
+        )
+        inserted = observed["inserted"] if observed else wh.table(W.DIM_MUNICIPIOS).count() - before
         offered, rej = int(counts["offered"]), int(counts["rejected"])
         return LoadOutcome(W.DIM_MUNICIPIOS, source, run_id, offered, int(inserted),
                            offered - rej - int(inserted), rej, _status(rej), wh.staging_path(W.DIM_MUNICIPIOS, run_id))
