@@ -517,6 +517,314 @@ SELECT c.data_referencia, c.sigla_uf, c.acessos, p.acessos AS prev_year_acessos,
        {pct('c.acessos - p.acessos', 'p.acessos')} AS growth_pct
 FROM t c JOIN t p ON c.sigla_uf = p.sigla_uf AND p.data_referencia = c.data_referencia - INTERVAL 12 MONTH"""
 
+
+def _cells_ctes() -> str:
+    """Cells of read members of both services, with the canonical column of each header."""
+    def canon(service):
+        aliases = presets.MOBILE_ALIASES if service == presets.MOBILE else presets.BROADBAND_ALIASES
+        whens = " ".join(
+            f"WHEN column_name IN ({', '.join(repr(a) for a in names)}) THEN '{c}'" for c, names in aliases.items()
+        )
+        period = (
+            " WHEN regexp_matches(column_name, '^[0-9]{4}-') AND length(column_name) = 7 THEN 'period'"
+            if service == presets.MOBILE else ""
+        )
+        return f"CASE {whens}{period} END"
+
+    def cells(prefix, table, service):
+        return f"""
+{prefix}_cells AS (
+  SELECT l.archive, CAST(l.member_idx AS INTEGER) AS member_idx, l.line_no, y.member, '{service}' AS service,
+         p AS position, y.header[p] AS column_name, ({fields('l.line')})[p] AS value
+  FROM {table} l JOIN {prefix}_lay y ON l.archive = y.archive AND CAST(l.member_idx AS INTEGER) = y.member_idx,
+       range(1, y.n_header + 1) t(p)
+  WHERE l.line_no >= 1 AND y.read AND coalesce(y.failure, '') <> 'excess_fields'
+),
+{prefix}_named AS (SELECT *, {canon(service)} AS canonical FROM {prefix}_cells)"""
+
+    return (
+        layouts_cte(presets.MOBILE, "mobile_lines", "m") + "," + layouts_cte(presets.BROADBAND, "broadband_lines", "b")
+        + "," + cells("m", "mobile_lines", presets.MOBILE) + "," + cells("b", "broadband_lines", presets.BROADBAND)
+        + ",\nnamed AS (SELECT * FROM m_named UNION ALL SELECT * FROM b_named)"
+    )
+
+
+COMPANY_OPERATOR_MAP = "WITH " + dims_ctes() + "," + _cells_ctes() + f"""
+SELECT value AS company, {_operator('value')} AS operator, CAST(o.id_operadora AS SMALLINT) AS id_operadora,
+       count(*) AS rows
+FROM named n JOIN ops o ON {_operator('value')} = o.nome_operadora
+WHERE canonical = 'empresa'
+GROUP BY value, o.id_operadora"""
+
+COUNT_PARSE_AUDIT = "WITH " + _cells_ctes() + f""",
+k AS (
+  SELECT CASE canonical WHEN 'acessos' THEN 'count' WHEN 'period' THEN 'count' WHEN 'ano' THEN 'year'
+                        WHEN 'mes' THEN 'month' WHEN 'cod_ibge' THEN 'code' END AS kind, value AS raw
+  FROM named
+),
+g AS (SELECT kind, raw, count(*) AS cells FROM k WHERE kind IS NOT NULL GROUP BY kind, raw),
+p AS (
+  SELECT kind, raw, cells,
+         CASE kind WHEN 'count' THEN coalesce({lenient('raw')}, 0) WHEN 'year' THEN {lenient('raw')}
+                   ELSE {exact('raw')} END AS parsed
+  FROM g
+)
+SELECT kind, raw, parsed, parsed BETWEEN -2147483648 AND 2147483647 AS in_int_range, cells FROM p"""
+
+TECHNOLOGY_LABELS = "WITH " + broadband_staged_ctes() + f""",
+g AS (SELECT tecnologia_raw AS label, count(*) AS rows FROM broadband_staged GROUP BY tecnologia_raw)
+SELECT label, {_title('label')} AS label_out,
+       {', '.join(f"coalesce({_contains_any('label', t)}, false) AS {c.removeprefix('acessos_')}" for c, t in presets.MEDIUM_RULES.items())},
+       coalesce(length({_title('label')}) > {presets.MAX_TECHNOLOGY_LABEL}, false) AS too_long, rows
+FROM g"""
+
+LATE_ROWS_REPORT = "WITH " + broadband_staged_ctes() + """,
+y AS (
+  SELECT *, list_filter(list_transform(regexp_extract_all(member, '(^|[^0-9])([0-9]{4})([^0-9]|$)', 2),
+                                       lambda v: CAST(v AS INTEGER)), lambda v: v BETWEEN 2005 AND 2030) AS years
+  FROM broadband_staged
+)
+SELECT archive, member_idx, years[1] AS member_year, ano, count(*) AS rows, CAST(sum(acessos_total) AS BIGINT) AS acessos
+FROM y WHERE len(years) = 1 AND ano < years[1]
+GROUP BY archive, member_idx, years[1], ano"""
+
+ORPHAN_FACT_ROWS = "WITH " + dims_ctes() + "," + mobile_staged_ctes() + "," + broadband_staged_ctes() + """
+SELECT service, cod_ibge, count(*) AS rows, CAST(sum(acessos_total) AS BIGINT) AS acessos FROM (
+  SELECT 'movel' AS service, cod_ibge, acessos_total FROM mobile_staged
+  UNION ALL SELECT 'banda_larga', cod_ibge, acessos_total FROM broadband_staged
+) WHERE cod_ibge NOT IN (SELECT cod_ibge FROM dim_m)
+GROUP BY service, cod_ibge"""
+
+MUNICIPALITY_RESOLUTION_REPORT = "WITH " + dims_ctes() + f""",
+f AS (
+  SELECT DISTINCT id AS cod_ibge, nome,
+         microrregiao.mesorregiao.uf.sigla AS a, regiao_imediata.regiao_intermediaria.uf.sigla AS b
+  FROM localities
+)
+SELECT cod_ibge,
+       CASE WHEN a IS NOT NULL THEN 'first' WHEN b IS NOT NULL THEN 'second' ELSE 'none' END AS path,
+       coalesce(a, b) AS sigla_uf, coalesce(a <> b, false) AS conflict,
+       CASE WHEN coalesce(a, b) IS NULL THEN 'dropped'
+            WHEN length(nome) > {presets.MAX_MUNICIPALITY_NAME} OR coalesce(a, b) NOT IN (SELECT sigla_uf FROM states)
+            THEN 'rejected' ELSE 'stored' END AS outcome
+FROM f"""
+
+STATE_SERVICE_SUMMARY = mobile_fact_ctes() + ",\n" + broadband_fact_ctes().removeprefix("WITH " + dims_ctes() + ",") + """,
+m AS (SELECT data_referencia, sigla_uf, CAST(sum(acessos_total) AS BIGINT) AS mobile, count(DISTINCT cod_ibge) AS mm
+      FROM fato_movel JOIN geo USING (cod_ibge) GROUP BY data_referencia, sigla_uf),
+b AS (SELECT data_referencia, sigla_uf, CAST(sum(acessos_total) AS BIGINT) AS broadband, count(DISTINCT cod_ibge) AS bm
+      FROM fato_bl JOIN geo USING (cod_ibge) GROUP BY data_referencia, sigla_uf)
+SELECT coalesce(m.data_referencia, b.data_referencia) AS data_referencia, coalesce(m.sigla_uf, b.sigla_uf) AS sigla_uf,
+       mobile, broadband, mm AS municipalities_mobile, bm AS municipalities_broadband
+FROM m FULL OUTER JOIN b ON m.data_referencia = b.data_referencia AND m.sigla_uf = b.sigla_uf"""
+
+OPERATOR_FOOTPRINT = mobile_fact_ctes() + ",\n" + broadband_fact_ctes().removeprefix("WITH " + dims_ctes() + ",") + """,
+u AS (SELECT 'movel' AS service, data_referencia, id_operadora, cod_ibge, acessos_total FROM fato_movel
+      UNION ALL SELECT 'banda_larga', data_referencia, id_operadora, cod_ibge, acessos_total FROM fato_bl)
+SELECT service, data_referencia, o.nome_operadora,
+       count(DISTINCT CASE WHEN acessos_total > 0 THEN u.cod_ibge END) AS municipalities,
+       count(DISTINCT CASE WHEN acessos_total > 0 THEN g.sigla_uf END) AS states,
+       CAST(sum(acessos_total) AS BIGINT) AS acessos
+FROM u JOIN geo g USING (cod_ibge) JOIN ops o USING (id_operadora)
+GROUP BY service, data_referencia, o.nome_operadora"""
+
+MUNICIPALITY_COVERAGE_GAPS = mobile_fact_ctes() + """,
+last AS (SELECT cod_ibge, max(data_referencia) AS last_month FROM fato_movel GROUP BY cod_ibge)
+SELECT m.cod_ibge, m.nome_municipio, m.sigla_uf, l.last_month
+FROM dim_m m LEFT JOIN last l USING (cod_ibge)
+WHERE l.last_month IS NULL OR l.last_month < (SELECT max(data_referencia) FROM fato_movel)"""
+
+OPERATOR_SHARE_CHANGE = mobile_fact_ctes() + """,
+ms AS (""" + _market_share("fato_movel") + """)
+SELECT c.data_referencia, c.sigla_uf, c.nome_operadora, c.market_share_pct, p.market_share_pct AS prev_share_pct,
+       CAST(c.market_share_pct - p.market_share_pct AS DECIMAL(38,2)) AS change_pp
+FROM ms c JOIN ms p ON c.sigla_uf = p.sigla_uf AND c.nome_operadora = p.nome_operadora
+                   AND p.data_referencia = c.data_referencia - INTERVAL 1 MONTH"""
+
+
+def _all_cells(prefix: str, table: str) -> str:
+    return f"""
+{prefix}_all AS (
+  SELECT l.archive, CAST(l.member_idx AS INTEGER) AS member_idx, y.member, l.line_no, CAST(p AS INTEGER) AS position,
+         y.header[p] AS column_name, ({fields('l.line')})[p] AS value
+  FROM {table} l JOIN {prefix}_lay y ON l.archive = y.archive AND CAST(l.member_idx AS INTEGER) = y.member_idx,
+       range(1, y.n_header + 1) t(p)
+  WHERE l.line_no >= 1 AND coalesce(y.failure, '') <> 'excess_fields'
+)"""
+
+
+CSV_MEMBER_SCAN = "WITH " + layouts_cte(presets.MOBILE, "mobile_lines", "m") + "," + layouts_cte(
+    presets.BROADBAND, "broadband_lines", "b") + "," + _all_cells("m", "mobile_lines") + "," + _all_cells(
+    "b", "broadband_lines") + """
+SELECT * FROM m_all UNION ALL SELECT * FROM b_all"""
+
+
+def _canonical_case(service: str, col: str) -> str:
+    aliases = presets.MOBILE_ALIASES if service == presets.MOBILE else presets.BROADBAND_ALIASES
+    whens = " ".join(
+        f"WHEN {col} IN ({', '.join(repr(a) for a in names)}) THEN '{c}'" for c, names in aliases.items()
+    )
+    if service == presets.MOBILE:
+        whens += f" WHEN regexp_matches({col}, '^[0-9]{{4}}-') AND length({col}) = 7 THEN 'period'"
+    return f"CASE {whens} END"
+
+
+MEMBER_HEADERS = "WITH " + layouts_cte(presets.MOBILE, "mobile_lines", "m") + "," + layouts_cte(
+    presets.BROADBAND, "broadband_lines", "b") + f"""
+SELECT archive, member_idx, member, CAST(p AS INTEGER) AS position, header[p] AS header_name,
+       {_canonical_case(presets.MOBILE, 'header[p]')} AS canonical, has_code
+FROM m_lay, range(1, n_header + 1) t(p)
+UNION ALL
+SELECT archive, member_idx, member, CAST(p AS INTEGER), header[p],
+       {_canonical_case(presets.BROADBAND, 'header[p]')}, has_code
+FROM b_lay, range(1, n_header + 1) t(p)"""
+
+MEMBER_QUALITY_PROFILE = "WITH " + _cells_ctes() + f""",
+k AS (
+  SELECT archive, member_idx, canonical, value,
+         CASE canonical WHEN 'acessos' THEN 'count' WHEN 'period' THEN 'count' WHEN 'ano' THEN 'year'
+                        WHEN 'mes' THEN 'month' WHEN 'cod_ibge' THEN 'code' END AS kind
+  FROM named WHERE canonical IS NOT NULL
+),
+p AS (
+  SELECT *, CASE WHEN kind IN ('count', 'year') THEN {lenient('value')} WHEN kind IS NOT NULL THEN {exact('value')} END AS parsed
+  FROM k
+)
+SELECT archive, member_idx, canonical, count(*) AS cells, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND kind IS NOT NULL AND parsed IS NULL) AS junk,
+       count(*) FILTER (WHERE (kind = 'count' AND parsed NOT BETWEEN -2147483648 AND 2147483647)
+                           OR (kind = 'month' AND parsed NOT BETWEEN 1 AND 12)) AS out_of_range
+FROM p GROUP BY archive, member_idx, canonical"""
+
+DUPLICATE_LINE_REPORT = "WITH " + layouts_cte(presets.MOBILE, "mobile_lines", "m") + "," + layouts_cte(
+    presets.BROADBAND, "broadband_lines", "b") + """,
+l AS (
+  SELECT 'movel' AS service, array_to_string(y.header, ';') AS header, x.line, x.archive, CAST(x.member_idx AS INTEGER) AS member_idx
+  FROM mobile_lines x JOIN m_lay y ON x.archive = y.archive AND CAST(x.member_idx AS INTEGER) = y.member_idx
+  WHERE x.line_no >= 1
+  UNION ALL
+  SELECT 'banda_larga', array_to_string(y.header, ';'), x.line, x.archive, CAST(x.member_idx AS INTEGER)
+  FROM broadband_lines x JOIN b_lay y ON x.archive = y.archive AND CAST(x.member_idx AS INTEGER) = y.member_idx
+  WHERE x.line_no >= 1
+)
+SELECT service, header, line, count(*) AS occurrences, count(DISTINCT (archive, member_idx)) AS members
+FROM l GROUP BY service, header, line HAVING count(*) > 1"""
+
+MOBILE_SKIPPED_DUPLICATES = mobile_fact_ctes() + """
+SELECT v.data_referencia, CAST(v.id_operadora AS SMALLINT) AS id_operadora, CAST(v.cod_ibge AS INTEGER) AS cod_ibge,
+       count(*) AS offered, count(*) - 1 AS skipped, CAST(any_value(f.acessos_total) AS BIGINT) AS kept_total,
+       CAST(sum(v.acessos_total) AS BIGINT) AS summed_total
+FROM m_valid v JOIN fato_movel f USING (data_referencia, id_operadora, cod_ibge)
+GROUP BY v.data_referencia, v.id_operadora, v.cod_ibge HAVING count(*) > 1"""
+
+_MS = mobile_fact_ctes() + """,
+ms AS (""" + _market_share("fato_movel") + ")"
+
+MARKET_LEADER_BY_STATE = _MS + """,
+t AS (SELECT *, max(acessos) OVER (PARTITION BY data_referencia, sigla_uf) AS top FROM ms WHERE total_uf > 0),
+r AS (SELECT *, max(CASE WHEN acessos < top THEN acessos END) OVER (PARTITION BY data_referencia, sigla_uf) AS second FROM t)
+SELECT data_referencia, sigla_uf, nome_operadora, acessos, market_share_pct, top - second AS lead_margin
+FROM r WHERE acessos = top"""
+
+MARKET_CONCENTRATION_HHI = _MS + """
+SELECT data_referencia, sigla_uf, sum(power(100.0 * acessos / total_uf, 2)) AS hhi,
+       count(*) FILTER (WHERE acessos > 0) AS operators, max(100.0 * acessos / total_uf) AS leader_share
+FROM ms WHERE total_uf > 0 GROUP BY data_referencia, sigla_uf"""
+
+TOP_MUNICIPALITIES_5G = mobile_fact_ctes() + """,
+p AS (
+  SELECT g.sigla_uf, g.cod_ibge, g.nome_municipio, CAST(sum(f.acessos_5g) AS BIGINT) AS acessos_5g
+  FROM fato_movel f JOIN geo g USING (cod_ibge)
+  WHERE f.data_referencia = (SELECT max(data_referencia) FROM fato_movel)
+  GROUP BY g.sigla_uf, g.cod_ibge, g.nome_municipio
+),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY sigla_uf ORDER BY acessos_5g DESC) AS INTEGER) AS rank
+      FROM p WHERE acessos_5g > 0)
+SELECT * FROM r WHERE rank <= 10"""
+
+_INCREMENTAL_SPLIT = 6
+INCREMENTAL_MEMBER_LOAD = mobile_fact_ctes() + f""",
+first_keys AS (
+  SELECT DISTINCT data_referencia, id_operadora, cod_ibge FROM m_valid WHERE member_idx < {_INCREMENTAL_SPLIT}
+),
+second AS (
+  SELECT *, member AS fonte_arquivo FROM m_valid WHERE member_idx >= {_INCREMENTAL_SPLIT}
+  QUALIFY row_number() OVER (PARTITION BY data_referencia, id_operadora, cod_ibge
+                             ORDER BY archive, member_idx, line_no, period_pos) = 1
+)
+SELECT {MOBILE_FACT_SELECT} FROM second s
+WHERE NOT EXISTS (SELECT 1 FROM first_keys k WHERE k.data_referencia = s.data_referencia
+                  AND k.id_operadora = s.id_operadora AND k.cod_ibge = s.cod_ibge)"""
+
+RESUME_AFTER_STOP = mobile_fact_ctes() + ",\n" + broadband_fact_ctes(null_safe=True).removeprefix(
+    "WITH " + dims_ctes() + ",") + """
+SELECT 'fato_movel' AS tabela, data_referencia, CAST(id_operadora AS SMALLINT) AS id_operadora,
+       CAST(cod_ibge AS INTEGER) AS cod_ibge, CAST(NULL AS VARCHAR) AS velocidade_contratada,
+       CAST(NULL AS VARCHAR) AS tecnologia, CAST(acessos_total AS INTEGER) AS acessos_total
+FROM fato_movel
+UNION ALL
+SELECT 'fato_banda_larga', data_referencia, CAST(id_operadora AS SMALLINT), CAST(cod_ibge AS INTEGER),
+       velocidade_contratada, tecnologia, CAST(acessos_total AS INTEGER)
+FROM fato_bl"""
+
+
+MOBILE_REJECTED_ROWS = "WITH " + dims_ctes() + "," + mobile_staged_ctes() + f""",
+r AS (
+  SELECT archive, member_idx, line_no, period_pos, cod_ibge, mes, acessos_total,
+         list_filter([CASE WHEN mes NOT BETWEEN 1 AND 12 THEN 'mes_range' END,
+                      CASE WHEN cod_ibge NOT IN (SELECT cod_ibge FROM dim_m) THEN 'cod_ibge_unknown' END,
+                      CASE WHEN acessos_total NOT {_INT} THEN 'acessos_range' END], lambda x: x IS NOT NULL) AS reasons
+  FROM mobile_staged
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+BROADBAND_REJECTED_ROWS = broadband_fact_ctes() + f""",
+r AS (
+  SELECT archive, member_idx, data_referencia, operator, cod_ibge, tecnologia, velocidade_contratada, acessos_total,
+         list_filter([CASE WHEN mes NOT BETWEEN 1 AND 12 THEN 'mes_range' END,
+                      CASE WHEN cod_ibge NOT IN (SELECT cod_ibge FROM dim_m) THEN 'cod_ibge_unknown' END,
+                      CASE WHEN length(velocidade_contratada) > {presets.MAX_SPEED_LABEL} THEN 'velocidade_length' END,
+                      CASE WHEN length(tecnologia) > {presets.MAX_TECHNOLOGY_LABEL} THEN 'tecnologia_length' END,
+                      CASE WHEN NOT (acessos_total {_INT} AND coalesce(acessos_fibra, 0) {_INT}
+                                     AND coalesce(acessos_cabo, 0) {_INT} AND coalesce(acessos_xdsl, 0) {_INT}
+                                     AND coalesce(acessos_radio, 0) {_INT} AND coalesce(acessos_satelite, 0) {_INT})
+                           THEN 'acessos_range' END], lambda x: x IS NOT NULL) AS reasons
+  FROM b_grain
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+MEMBER_ROW_COUNTS = mobile_fact_ctes() + ",\n" + broadband_fact_ctes().removeprefix("WITH " + dims_ctes() + ",") + f""",
+m_first AS (
+  SELECT archive, member_idx, row_number() OVER (PARTITION BY data_referencia, id_operadora, cod_ibge
+                                                  ORDER BY archive, member_idx, line_no, period_pos) = 1 AS first
+  FROM m_valid
+),
+m_counts AS (
+  SELECT y.archive, y.member_idx, y.member, 'movel' AS service, y.data_lines,
+         (SELECT count(*) FROM mobile_staged s WHERE s.archive = y.archive AND s.member_idx = y.member_idx) AS staged,
+         (SELECT count(*) FROM mobile_staged s WHERE s.archive = y.archive AND s.member_idx = y.member_idx
+            AND NOT (mes BETWEEN 1 AND 12 AND cod_ibge IN (SELECT cod_ibge FROM dim_m) AND acessos_total {_INT})) AS rejected,
+         (SELECT count(*) FROM m_first f WHERE f.archive = y.archive AND f.member_idx = y.member_idx AND NOT f.first) AS skipped,
+         (SELECT count(*) FROM m_first f WHERE f.archive = y.archive AND f.member_idx = y.member_idx AND f.first) AS inserted
+  FROM m_lay y WHERE y.read
+),
+b_first AS (
+  SELECT archive, member_idx, velocidade_contratada IS NULL OR tecnologia IS NULL OR
+         row_number() OVER (PARTITION BY data_referencia, id_operadora, cod_ibge, velocidade_contratada, tecnologia
+                            ORDER BY archive, member_idx) = 1 AS first
+  FROM b_valid
+),
+b_counts AS (
+  SELECT y.archive, y.member_idx, y.member, 'banda_larga' AS service, y.data_lines,
+         (SELECT count(*) FROM broadband_staged s WHERE s.archive = y.archive AND s.member_idx = y.member_idx) AS staged,
+         (SELECT count(*) FROM b_grain g WHERE g.archive = y.archive AND g.member_idx = y.member_idx)
+           - (SELECT count(*) FROM b_valid v WHERE v.archive = y.archive AND v.member_idx = y.member_idx) AS rejected,
+         (SELECT count(*) FROM b_first f WHERE f.archive = y.archive AND f.member_idx = y.member_idx AND NOT f.first) AS skipped,
+         (SELECT count(*) FROM b_first f WHERE f.archive = y.archive AND f.member_idx = y.member_idx AND f.first) AS inserted
+  FROM b_lay y WHERE y.read
+)
+SELECT * FROM m_counts UNION ALL SELECT * FROM b_counts"""
+
 ORACLES: dict[str, str] = {
     "member_manifest": MEMBER_MANIFEST,
     "member_failures": MEMBER_FAILURES,
@@ -551,4 +859,27 @@ ORACLES: dict[str, str] = {
     "broadband_operator_share": BROADBAND_OPERATOR_SHARE,
     "broadband_small_providers_share": BROADBAND_SMALL_PROVIDERS_SHARE,
     "broadband_yoy_growth": BROADBAND_YOY_GROWTH,
+    "company_operator_map": COMPANY_OPERATOR_MAP,
+    "count_parse_audit": COUNT_PARSE_AUDIT,
+    "technology_labels": TECHNOLOGY_LABELS,
+    "late_rows_report": LATE_ROWS_REPORT,
+    "orphan_fact_rows": ORPHAN_FACT_ROWS,
+    "municipality_resolution_report": MUNICIPALITY_RESOLUTION_REPORT,
+    "state_service_summary": STATE_SERVICE_SUMMARY,
+    "operator_footprint": OPERATOR_FOOTPRINT,
+    "municipality_coverage_gaps": MUNICIPALITY_COVERAGE_GAPS,
+    "operator_share_change": OPERATOR_SHARE_CHANGE,
+    "csv_member_scan": CSV_MEMBER_SCAN,
+    "member_headers": MEMBER_HEADERS,
+    "member_quality_profile": MEMBER_QUALITY_PROFILE,
+    "duplicate_line_report": DUPLICATE_LINE_REPORT,
+    "mobile_skipped_duplicates": MOBILE_SKIPPED_DUPLICATES,
+    "market_leader_by_state": MARKET_LEADER_BY_STATE,
+    "market_concentration_hhi": MARKET_CONCENTRATION_HHI,
+    "top_municipalities_5g": TOP_MUNICIPALITIES_5G,
+    "incremental_member_load": INCREMENTAL_MEMBER_LOAD,
+    "resume_after_stop": RESUME_AFTER_STOP,
+    "mobile_rejected_rows": MOBILE_REJECTED_ROWS,
+    "broadband_rejected_rows": BROADBAND_REJECTED_ROWS,
+    "member_row_counts": MEMBER_ROW_COUNTS,
 }
