@@ -65,13 +65,14 @@ def keys_already_stored(
 
 
 def foreign_key_check(
-    df: DataFrame, dim: DataFrame, on: str, flag: str, dim_key: str | None = None
+    df: DataFrame, dim: DataFrame, on: str, flag: str, dim_key: str | None = None, seed: bool = False
 ) -> DataFrame:
     """Add boolean ``flag``: whether ``df[on]`` exists in ``dim`` (NULL keys give false).
 
-    One left join against the distinct dimension keys, broadcast when small.
+    One left join against the distinct dimension keys, broadcast after a size check;
+    ``seed=True`` marks a fixed seed table (27 states, 6 operators), broadcast directly.
     """
     dim_key = dim_key or on
     keys = dim.select(F.col(dim_key).alias("_fk_key")).distinct().withColumn("_fk_hit", F.lit(True))
-    joined = df.join(bounded_broadcast(keys), df[on] == F.col("_fk_key"), "left")
+    joined = df.join(F.broadcast(keys) if seed else bounded_broadcast(keys), df[on] == F.col("_fk_key"), "left")
     return joined.withColumn(flag, F.coalesce(F.col("_fk_hit"), F.lit(False))).drop("_fk_key", "_fk_hit")

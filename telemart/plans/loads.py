@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.functions.parsing import in_int32, month_start_date
-from telemart.operators.joins import bounded_broadcast, exclude_existing_keys, foreign_key_check
+from telemart.operators.joins import exclude_existing_keys, foreign_key_check
 from telemart.operators.rows import first_row_per_key, split_valid, validate_rows
 from telemart.plans import warehouse as W
 from telemart.plans.staging import (
@@ -191,7 +191,7 @@ def load_municipalities(
 
     def body() -> LoadOutcome:
         cands = flatten_feed(feed, capitals).drop("path", "conflict")
-        cands = foreign_key_check(cands, wh.table(W.DIM_ESTADOS), "sigla_uf", "uf_known")
+        cands = foreign_key_check(cands, wh.table(W.DIM_ESTADOS), "sigla_uf", "uf_known", seed=True)
         checked = validate_rows(cands, {
             "nome_municipio_length": F.length("nome_municipio") > presets.MAX_MUNICIPALITY_NAME,
             "sigla_uf_unknown": ~F.col("uf_known"),
@@ -224,7 +224,7 @@ def mobile_candidates(
         "data_referencia", month_start_date("ano", "mes")
     )
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
-    staged = staged.join(bounded_broadcast(ops), "operator", "left")
+    staged = staged.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
     staged = foreign_key_check(staged, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
     return validate_rows(staged, {
         "mes_range": ~F.col("mes").between(1, 12),
@@ -279,7 +279,9 @@ def load_mobile(
         _quarantine(wh, rejected, W.QUARANTINE_MOVEL, run_id)
         key_rejected = 0
         if on_duplicate == "first":
-            firsts = first_row_per_key(valid, keys, list(MOBILE_ORDER))
+            # Valid mobile keys have no NULL part (month validated, operator always
+            # mapped, code required), so the single NULL-equal path applies.
+            firsts = first_row_per_key(valid, keys, list(MOBILE_ORDER), null_safe=True)
         else:
             firsts, bad_keys = _sum_per_key(valid, keys)
             key_rejected = bad_keys.count()
@@ -327,7 +329,7 @@ def broadband_candidates(
     """Grain rows with operator id and validation reasons."""
     grains = broadband_grain_rows(lines, years, layouts)
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
-    grains = grains.join(bounded_broadcast(ops), "operator", "left")
+    grains = grains.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
     grains = foreign_key_check(grains, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
     sums_out = F.lit(False)
     for m in BROADBAND_MEASURES:
