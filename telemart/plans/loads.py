@@ -4,7 +4,8 @@ Every load follows the same shape:
 
 1. Build the candidate rows lazily (parse, type, classify) and validate them: each row
    gets the list of rules it breaks.
-2. Write the validated candidates once to the load's staging folder in the warehouse.
+2. Write the candidates once to the load's staging folder in the warehouse (mobile
+   lines keep their months in an array, so the journal holds one row per line).
    This cuts the lineage (a lost executor recomputes from the staged files, not from
    the raw lines) and fixes the candidates before the plan reads its own target table.
 3. From the staged rows: rejected rows go to the quarantine table; valid rows keep the
@@ -26,7 +27,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telemart import presets
@@ -38,7 +39,8 @@ from telemart.plans.staging import (
     MEDIUM_BUCKETS,
     MOBILE_BUCKETS,
     broadband_staged_rows,
-    mobile_staged_rows,
+    explode_months,
+    mobile_staged_lines,
     service_layouts,
 )
 from telemart.sources.feed import flatten_feed
@@ -96,10 +98,15 @@ def _write_observed(df: DataFrame, write, name: str, **metrics) -> dict | None:
     return {k: (values.get(k) or 0) for k in metrics}
 
 
-def _stage(wh: W.Warehouse, table: str, run_id: str, checked: DataFrame) -> tuple[DataFrame, dict]:
-    """Write validated candidates to the load's staging folder; return them read back."""
+def _stage(
+    wh: W.Warehouse, table: str, run_id: str, checked: DataFrame, metrics: dict | None = None
+) -> tuple[DataFrame, dict]:
+    """Write validated candidates to the load's staging folder; return them read back.
+
+    ``metrics`` (name -> aggregate) default to candidate and rejected row counts.
+    """
     path = wh.staging_path(table, run_id)
-    metrics = {"offered": F.count(F.lit(1)), "rejected": F.count_if(F.size("reasons") > 0)}
+    metrics = metrics or {"offered": F.count(F.lit(1)), "rejected": F.count_if(F.size("reasons") > 0)}
     counts = _write_observed(
         checked, lambda d: d.write.mode("errorifexists").parquet(path), f"stage_{run_id}", **metrics
     )
@@ -219,20 +226,42 @@ def load_municipalities(
 def mobile_candidates(
     lines: DataFrame, wh: W.Warehouse, years: tuple[int, int], layouts: DataFrame
 ) -> DataFrame:
-    """Staged mobile rows with month date, operator id and validation reasons."""
-    staged = mobile_staged_rows(lines, years, layouts).withColumn(
-        "data_referencia", month_start_date("ano", "mes")
-    )
+    """Staged mobile lines (months kept in an array) with operator id and a municipality
+    check; ``mobile_journal_rows`` turns them into validated monthly rows."""
+    staged = mobile_staged_lines(lines, years, layouts)
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
     staged = staged.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
-    staged = foreign_key_check(staged, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
-    return validate_rows(staged, {
+    return foreign_key_check(staged, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
+
+
+def _month_invalid(m) -> Column:
+    return ~m["mes"].between(1, 12) | ~in_int32(m["acessos_total"])
+
+
+MOBILE_STAGE_METRICS = {
+    "offered": F.sum(F.size("months")),
+    "rejected": F.sum(
+        F.when(~F.col("cod_known"), F.size("months")).otherwise(F.size(F.filter("months", _month_invalid)))
+    ),
+}
+
+
+def mobile_journal_rows(staged_lines: DataFrame) -> DataFrame:
+    """Monthly rows of a mobile load's journal with month date and validation reasons."""
+    rows = explode_months(staged_lines).withColumn("data_referencia", month_start_date("ano", "mes"))
+    return validate_rows(rows, {
         "mes_range": ~F.col("mes").between(1, 12),
         "cod_ibge_unknown": ~F.col("cod_known"),
         "acessos_range": ~in_int32("acessos_total"),
     }).drop("cod_known")
 
 
+def read_journal(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
+    """The validated candidate rows of one load, as its staging folder holds them."""
+    staged = wh.spark.read.parquet(outcome.staging_path)
+    return mobile_journal_rows(staged) if outcome.table == W.FATO_MOVEL else staged
+
+
 def _sum_per_key(valid: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Sum valid rows per key (bucket sums stay NULL when all NULL); split off keys whose
     sums leave 32-bit range. The source member is that of the key's first row."""
@@ -274,8 +303,10 @@ def load_mobile(
 
     def body() -> LoadOutcome:
         record_member_failures(wh, layouts, run_id)
-        staged, counts = _stage(wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts))
-        valid, rejected = split_valid(staged)
+        staged, counts = _stage(
+            wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts), MOBILE_STAGE_METRICS
+        )
+        valid, rejected = split_valid(mobile_journal_rows(staged))
         _quarantine(wh, rejected, W.QUARANTINE_MOVEL, run_id)
         key_rejected = 0
         if on_duplicate == "first":

@@ -66,18 +66,19 @@ def _pick(name: str, aliases: dict) -> Column:
     return pick(F.col("fields"), F.col(f"pos_{name}"), len(aliases[name]))
 
 
-def mobile_staged_rows(
+def mobile_staged_lines(
     lines: DataFrame,
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     layouts: DataFrame | None = None,
-    keep_raw: bool = False,
 ) -> DataFrame:
-    """Typed monthly mobile rows of the read, well-formed members that have a code column.
-
-    Year is lenient (NULL -> window start), month and code exact, count lenient
-    (NULL -> 0). Rows outside the window or without code or month are dropped. Buckets
-    get the count when the generation / billing label matches, else NULL. With
-    ``keep_raw`` the raw company, generation and billing cells are kept as well.
+    """Typed mobile lines: one row per data line with its line-level values and the array
+    ``months`` of its in-window month cells ``struct(period_pos, ano, mes, acessos_total)``.
+
+    Keeping the months in an array (one row per line, not per month) makes the load's
+    journal several times smaller than the exploded rows; ``explode_months`` turns it into
+    ``mobile_staged_rows``. Lines without a code, or without any in-window month, are
+    dropped. Year is lenient (NULL -> window start), month and code exact, count lenient
+    (NULL -> 0).
     """
     start, end = years
     aliases = presets.MOBILE_ALIASES
@@ -98,17 +99,16 @@ def mobile_staged_rows(
         in_window.cast(slot_type).alias("slots"),
     )
     rows = parsed_lines(spread_if_narrow(lines, *LINE_KEY), bounded_broadcast(usable))
-    # Line-level values first (once per line), then one row per in-window month column.
     wide = F.col("is_wide")
     cells = F.when(wide, F.transform("slots", lambda s: F.struct(
-        s["idx"].alias("idx"), s["ano"].alias("ano"), s["mes"].alias("mes"),
-        F.get(F.col("fields"), s["idx"]).alias("raw"),
-    ))).otherwise(F.array(F.struct(
-        F.lit(-1).alias("idx"),
+        (s["idx"] + 1).alias("period_pos"), s["ano"].alias("ano"), s["mes"].alias("mes"),
+        lenient_int(F.get(F.col("fields"), s["idx"]), 0).alias("acessos_total"),
+    ))).otherwise(F.filter(F.array(F.struct(
+        F.lit(0).alias("period_pos"),
         F.coalesce(lenient_int(_pick("ano", aliases)).cast("int"), F.lit(start)).alias("ano"),
         F.when(F.col("has_mes"), exact_int(_pick("mes", aliases))).otherwise(F.lit(1).cast("long")).alias("mes"),
-        F.when(F.col("has_acessos"), _pick("acessos", aliases)).alias("raw"),
-    )))
+        lenient_int(F.when(F.col("has_acessos"), _pick("acessos", aliases)), 0).alias("acessos_total"),
+    )), lambda c: c["ano"].between(start, end) & c["mes"].isNotNull()))
     geracao, cobranca = _pick("geracao", aliases), _pick("cobranca", aliases)
     flags = {
         f"_{name}": F.coalesce(contains_any(label, tokens), F.lit(False))
@@ -116,28 +116,47 @@ def mobile_staged_rows(
         for name, tokens in rules.items()
     }
     per_line = rows.select(
-        "archive", "member_idx", "line_no", "member", wide.alias("is_wide"),
+        "archive", "member_idx", "line_no", "member",
         exact_int(_pick("cod_ibge", aliases)).alias("cod_ibge"),
         _pick("empresa", aliases).alias("empresa"),
         geracao.alias("geracao"), cobranca.alias("cobranca"),
         *[v.alias(k) for k, v in flags.items()],
-        cells.alias("cells"),
-    ).where(F.col("cod_ibge").isNotNull())
-    per_line = per_line.withColumn("operator", canonical_operator("empresa"))
-    slot = F.col("slot")
-    typed = per_line.withColumn("slot", F.explode("cells")).select(
-        "archive", "member_idx", "line_no",
-        F.when(F.col("is_wide"), slot["idx"] + 1).otherwise(0).cast("int").alias("period_pos"),
-        slot["ano"].cast("int").alias("ano"),
-        slot["mes"].cast("long").alias("mes"),
-        "cod_ibge", "operator",
-        lenient_int(slot["raw"], 0).alias("acessos_total"),
-        *[F.col(f"_{name}") for name in MOBILE_BUCKETS],
-        "member", "empresa", "geracao", "cobranca",
-    ).where(F.col("ano").between(start, end) & F.col("mes").isNotNull())
-    typed = typed.withColumns({
-        name: F.when(F.col(f"_{name}"), F.col("acessos_total")).cast("long") for name in MOBILE_BUCKETS
-    })
+        cells.cast(MONTHS_TYPE).alias("months"),
+    ).where(F.col("cod_ibge").isNotNull() & (F.size("months") > 0))
+    return per_line.withColumn("operator", canonical_operator("empresa"))
+
+
+MONTHS_TYPE = "array<struct<period_pos:int,ano:int,mes:bigint,acessos_total:bigint>>"
+
+
+def explode_months(staged_lines: DataFrame) -> DataFrame:
+    """One row per line and month of ``mobile_staged_lines`` output, with buckets filled:
+    a bucket gets the count when its generation / billing label matched, else NULL.
+    Other columns of the input are kept."""
+    month = F.col("_month")
+    rest = [c for c in staged_lines.columns if c != "months" and not c.startswith("_acessos_")]
+    exploded = staged_lines.withColumn("_month", F.explode("months")).select(
+        *rest,
+        month["period_pos"].alias("period_pos"), month["ano"].alias("ano"), month["mes"].alias("mes"),
+        month["acessos_total"].alias("acessos_total"),
+        *[F.when(F.col(f"_{name}"), month["acessos_total"]).cast("long").alias(name) for name in MOBILE_BUCKETS],
+    )
+    return exploded
+
+
+def mobile_staged_rows(
+    lines: DataFrame,
+    years: tuple[int, int] = presets.DEFAULT_YEARS,
+    layouts: DataFrame | None = None,
+    keep_raw: bool = False,
+) -> DataFrame:
+    """Typed monthly mobile rows of the read, well-formed members that have a code column.
+
+    Rows outside the window or without code or month are dropped. Buckets get the count
+    when the generation / billing label matches, else NULL. With ``keep_raw`` the raw
+    company, generation and billing cells are kept as well.
+    """
+    typed = explode_months(mobile_staged_lines(lines, years, layouts))
     cols = list(MOBILE_STAGED_COLUMNS) + (["empresa", "geracao", "cobranca"] if keep_raw else [])
     return typed.select(*cols)
 
