@@ -238,12 +238,14 @@ def _month_invalid(m) -> Column:
     return ~m["mes"].between(1, 12) | ~in_int32(m["acessos_total"])
 
 
-MOBILE_STAGE_METRICS = {
-    "offered": F.sum(F.size("months")),
-    "rejected": F.sum(
-        F.when(~F.col("cod_known"), F.size("months")).otherwise(F.size(F.filter("months", _month_invalid)))
-    ),
-}
+def _mobile_stage_metrics() -> dict:
+    """Candidate (month) and rejected counts, aggregated over staged lines."""
+    return {
+        "offered": F.sum(F.size("months")),
+        "rejected": F.sum(
+            F.when(~F.col("cod_known"), F.size("months")).otherwise(F.size(F.filter("months", _month_invalid)))
+        ),
+    }
 
 
 def mobile_journal_rows(staged_lines: DataFrame) -> DataFrame:
@@ -304,7 +306,7 @@ def load_mobile(
     def body() -> LoadOutcome:
         record_member_failures(wh, layouts, run_id)
         staged, counts = _stage(
-            wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts), MOBILE_STAGE_METRICS
+            wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts), _mobile_stage_metrics()
         )
         valid, rejected = split_valid(mobile_journal_rows(staged))
         _quarantine(wh, rejected, W.QUARANTINE_MOVEL, run_id)
