@@ -13,7 +13,12 @@ def spread_if_narrow(df: DataFrame, *cols: str) -> DataFrame:
     would then parse every line alone. Large inputs already arrive in many splits and
     pass through untouched, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (for example Spark Connect): leave the plan as is.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots, *cols)

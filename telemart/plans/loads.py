@@ -129,22 +129,26 @@ def _append_with_ids(
 ) -> tuple[int, int, int]:
     """Append rows with unique surrogate ids; return (rows written, first id, last id).
 
-    Ids are ``next_id + monotonically_increasing_id()``: unique, not dense, assigned once
-    while writing. The last id used is recorded in the id-sequence table.
+    Ids are ``next_id + monotonically_increasing_id()``, assigned in the writing stage:
+    unique, not dense. The last id used is recorded in the id-sequence table.
     """
     start = wh.next_id(table)
-    rows = rows.withColumn("id", F.lit(start) + F.monotonically_increasing_id())
+    obs = Observation(f"append_{table}_{run_id}")
     metrics = {"inserted": F.count(F.lit(1)), "last_id": F.max("id")}
-    counts = _write_observed(
-        rows, lambda d: wh.append(d, table, tuple(sort_by)), f"append_{table}_{run_id}", **metrics
-    )
-    if counts is None:
+    wh.append(rows, table, tuple(sort_by), id_start=start,
+              observe=lambda d: d.observe(obs, *[m.alias(k) for k, m in metrics.items()]))
+    try:
+        counts = obs.get or None
+    except Exception:
+        counts = None
+    if not counts:
         row = wh.table(table).where(F.col("id") >= start).agg(*[m.alias(k) for k, m in metrics.items()]).first()
-        counts = {k: row[k] or 0 for k in metrics}
-    last = int(counts["last_id"]) if counts["inserted"] else start - 1
-    if counts["inserted"]:
+        counts = {k: row[k] for k in metrics}
+    inserted = int(counts.get("inserted") or 0)
+    last = int(counts["last_id"]) if inserted else start - 1
+    if inserted:
         wh.record_last_id(table, last, run_id)
-    return int(counts["inserted"]), start, last
+    return inserted, start, last
 
 
 def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body) -> LoadOutcome:

@@ -133,19 +133,34 @@ class Warehouse:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
-    def append(self, df: DataFrame, name: str, sort_by: tuple[str, ...] = ()) -> None:
+    def append(
+        self,
+        df: DataFrame,
+        name: str,
+        sort_by: tuple[str, ...] = (),
+        id_start: int | None = None,
+        observe=None,
+    ) -> None:
         """Append rows (cast to the table schema).
 
         Partitioned tables are rebalanced on their partition columns first (adaptive
         execution splits large months and merges small ones), so each month gets a few
         well-sized files instead of one file per task; rows are sorted within files by
-        ``sort_by`` for tight Parquet statistics.
+        ``sort_by`` for tight Parquet statistics. With ``id_start`` the ``id`` column is
+        assigned here, in the writing stage (``id_start + monotonically_increasing_id()``):
+        a retried write task rewrites its whole file, so ids stay unique. ``observe``
+        wraps the final DataFrame (to gather metrics while writing).
         """
         schema = schema_of(name)
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         parts = PARTITIONS.get(name)
+        out = df
         if parts:
             out = out.hint("rebalance", *parts).sortWithinPartitions(*parts, *sort_by)
+        if id_start is not None:
+            out = out.withColumn("id", F.lit(id_start) + F.monotonically_increasing_id())
+        out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if observe is not None:
+            out = observe(out)
         writer = out.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)

@@ -287,3 +287,15 @@ def test_invariant_on_landed_tables(spark, data_root, scratch):
     assert shares_by_state.where(F.abs(F.col("s") - 100) > 0.05).count() == 0
     keys = wh.table(W.FATO_MOVEL).groupBy("data_referencia", "id_operadora", "cod_ibge").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_absent_columns_take_the_written_defaults(spark, scratch):
+    # A long mobile member without year, month and count columns: window start, month 1, count 0.
+    text = "\n".join([
+        "Empresa;Código IBGE Município;Tecnologia Geração;Modalidade de Cobrança",
+        "CLARO S.A.;3550308;4G;Pré-pago",
+    ])
+    wh = warehouse_with_municipalities(spark, scratch)
+    load_mobile(spark, mobile_lines(spark, text, name="Movel_Serie_Colunas.csv"), wh)
+    rows = [(r.ano, r.mes, r.acessos_total, r.acessos_4g) for r in wh.table(W.FATO_MOVEL).collect()]
+    assert rows == [(2020, 1, 0, 0)]
