@@ -389,6 +389,11 @@ FROM b_grain"""
 MOBILE_FACTS = mobile_fact_ctes() + f"\nSELECT {MOBILE_FACT_SELECT} FROM fato_movel"
 MOBILE_FACTS_BACKFILL = mobile_fact_ctes(2019, 2026) + f"\nSELECT {MOBILE_FACT_SELECT} FROM fato_movel"
 BROADBAND_FACTS_NULL_SAFE = broadband_fact_ctes(null_safe=True) + f"\nSELECT {BROADBAND_FACT_SELECT} FROM fato_bl"
+BROADBAND_FACTS = broadband_fact_ctes() + f"\nSELECT {BROADBAND_FACT_SELECT} FROM fato_bl"
+BROADBAND_FACTS_RELOADED = broadband_fact_ctes() + f"""
+SELECT {BROADBAND_FACT_SELECT} FROM fato_bl
+UNION ALL
+SELECT {BROADBAND_FACT_SELECT} FROM fato_bl WHERE velocidade_contratada IS NULL OR tecnologia IS NULL"""
 
 MARKET_SHARE = mobile_fact_ctes() + _market_share("fato_movel")
 MARKET_SHARE_SUMMED = mobile_fact_ctes(summed=True) + _market_share("fato_movel")

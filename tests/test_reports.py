@@ -151,3 +151,18 @@ def test_approximate_jobs_within_bounds(spark, sf_dir):
         for q, got in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i for i, v in enumerate(values, 1) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("name, sql", [
+    ("load_mobile_job", "MOBILE_FACTS"),
+    ("reload_mobile", "MOBILE_FACTS"),
+    ("load_broadband_job", "BROADBAND_FACTS"),
+    ("load_broadband_null_safe", "BROADBAND_FACTS_NULL_SAFE"),
+    ("reload_broadband", "BROADBAND_FACTS_RELOADED"),
+])
+def test_loaded_facts_match_reference_sql_without_ids(spark, sf_dir, duck, name, sql):
+    facts = getattr(E, name)(spark, sf_dir)
+    assert facts.select("id").distinct().count() == facts.count()
+    got = bag(tuple(r) for r in facts.drop("id", "inserido_em").collect())
+    want = bag(duck.execute(getattr(reference_sql, sql)).fetchall())
+    assert got == want
