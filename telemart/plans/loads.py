@@ -133,6 +133,7 @@ def _append_with_ids(
     unique, not dense. The last id used is recorded in the id-sequence table.
     """
     start = wh.next_id(table)
+    wh.reserve_ids(table, run_id)
     obs = Observation(f"append_{table}_{run_id}")
     metrics = {"inserted": F.count(F.lit(1)), "last_id": F.max("id")}
     wh.append(rows, table, tuple(sort_by), id_start=start,
@@ -146,8 +147,7 @@ def _append_with_ids(
         counts = {k: row[k] for k in metrics}
     inserted = int(counts.get("inserted") or 0)
     last = int(counts["last_id"]) if inserted else start - 1
-    if inserted:
-        wh.record_last_id(table, last, run_id)
+    wh.record_last_id(table, last, run_id)
     return inserted, start, last
 
 

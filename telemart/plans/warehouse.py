@@ -171,12 +171,28 @@ class Warehouse:
         return self.path(f"_loads/{table}/run_id={run_id}")
 
     def next_id(self, table: str) -> int:
-        """First unused surrogate id of ``table`` (from the small id-sequence table)."""
-        last = (
-            self.table(ID_SEQUENCES).where(F.col("tabela") == table).agg(F.max("last_id")).first()[0]
-        )
+        """First unused surrogate id of ``table`` (from the small id-sequence table).
+
+        Each append records a reservation (``last_id`` NULL) before writing and the last
+        id after. A reservation without a completion means an append died midway; then
+        the stored ids themselves are scanned, so no id is handed out twice.
+        """
+        seq = self.table(ID_SEQUENCES).where(F.col("tabela") == table)
+        row = seq.agg(
+            F.max("last_id").alias("last"),
+            F.count_distinct(F.when(F.col("last_id").isNull(), F.col("run_id"))).alias("reserved"),
+            F.count_distinct(F.when(F.col("last_id").isNotNull(), F.col("run_id"))).alias("completed"),
+        ).first()
+        last = row["last"]
+        if row["reserved"] > row["completed"]:
+            stored = self.table(table).agg(F.max("id")).first()[0]
+            last = max(v for v in (last, stored, 0) if v is not None)
         return 1 if last is None else int(last) + 1
 
+    def reserve_ids(self, table: str, run_id: str) -> None:
+        row = [(table, None, run_id)]
+        self.append(self.spark.createDataFrame(row, schema_of(ID_SEQUENCES)), ID_SEQUENCES)
+
     def record_last_id(self, table: str, last_id: int, run_id: str) -> None:
         row = [(table, int(last_id), run_id)]
         self.append(self.spark.createDataFrame(row, schema_of(ID_SEQUENCES)), ID_SEQUENCES)

@@ -299,3 +299,16 @@ def test_absent_columns_take_the_written_defaults(spark, scratch):
     load_mobile(spark, mobile_lines(spark, text, name="Movel_Serie_Colunas.csv"), wh)
     rows = [(r.ano, r.mes, r.acessos_total, r.acessos_4g) for r in wh.table(W.FATO_MOVEL).collect()]
     assert rows == [(2020, 1, 0, 0)]
+
+
+def test_ids_stay_unique_after_an_interrupted_append(spark, scratch):
+    wh = warehouse_with_municipalities(spark, scratch)
+    load_mobile(spark, mobile_lines(spark), wh)
+    # Simulate an append that died after writing rows but before recording its last id.
+    wh.reserve_ids(W.FATO_MOVEL, "interrupted")
+    start = wh.next_id(W.FATO_MOVEL)
+    assert start > wh.table(W.FATO_MOVEL).agg(F.max("id")).first()[0]
+    other = mobile_lines(spark, GOLDEN_MOBILE.replace("2024-01;2024-02", "2025-01;2025-02"), name="Movel_2025_Colunas.csv")
+    load_mobile(spark, other, wh)
+    ids = wh.table(W.FATO_MOVEL).select("id")
+    assert ids.distinct().count() == ids.count() == 16
