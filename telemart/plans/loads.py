@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.functions.parsing import in_int32, month_start_date
-from telemart.operators.joins import exclude_existing_keys, foreign_key_check
+from telemart.operators.joins import bounded_broadcast, exclude_existing_keys, foreign_key_check
 from telemart.operators.rows import first_row_per_key, split_valid, validate_rows
 from telemart.plans import warehouse as W
 from telemart.plans.staging import (
@@ -98,23 +98,11 @@ def _write_observed(df: DataFrame, write, name: str, **metrics) -> dict | None:
     return {k: (values.get(k) or 0) for k in metrics}
 
 
-def _stage(
-    wh: W.Warehouse, table: str, run_id: str, checked: DataFrame, metrics: dict | None = None
-) -> tuple[DataFrame, dict]:
-    """Write validated candidates to the load's staging folder; return them read back.
-
-    ``metrics`` (name -> aggregate) default to candidate and rejected row counts.
-    """
+def _stage(wh: W.Warehouse, table: str, run_id: str, candidates: DataFrame) -> DataFrame:
+    """Write the candidates once to the load's staging folder; return them read back."""
     path = wh.staging_path(table, run_id)
-    metrics = metrics or {"offered": F.count(F.lit(1)), "rejected": F.count_if(F.size("reasons") > 0)}
-    counts = _write_observed(
-        checked, lambda d: d.write.mode("errorifexists").parquet(path), f"stage_{run_id}", **metrics
-    )
-    staged = wh.spark.read.parquet(path)
-    if counts is None:
-        row = staged.agg(*[m.alias(k) for k, m in metrics.items()]).first()
-        counts = {k: row[k] or 0 for k in metrics}
-    return staged, counts
+    candidates.write.mode("errorifexists").parquet(path)
+    return wh.spark.read.parquet(path)
 
 
 def _quarantine(wh: W.Warehouse, rejected: DataFrame, table: str, run_id: str) -> None:
@@ -166,10 +154,37 @@ def _window_months(years: tuple[int, int]):
     return F.col("data_referencia").between(dt.date(start, 1, 1), dt.date(end, 12, 1))
 
 
-def record_member_failures(wh: W.Warehouse, layouts: DataFrame, run_id: str) -> DataFrame:
-    """Append the read members that give no rows (and why) to the failure table."""
-    failures = layouts.where(F.col("read") & F.col("failure").isNotNull()).select(
-        "archive", "member_idx", "member", "service", F.col("failure").alias("reason")
+def excess_members(staged: DataFrame) -> DataFrame:
+    """Members of a journal with a line holding more fields than their header."""
+    return staged.where(F.col("excess")).select("archive", "member_idx").distinct()
+
+
+def without_failed_members(staged: DataFrame) -> DataFrame:
+    """Journal rows of members that parsed cleanly (no excess-field marker), markers removed.
+
+    The member set is bounded by the archive listings; it is broadcast after a size check.
+    """
+    return staged.where(~F.col("excess")).join(
+        bounded_broadcast(excess_members(staged)), ["archive", "member_idx"], "left_anti"
+    ).drop("excess")
+
+
+def record_member_failures(
+    wh: W.Warehouse, layouts: DataFrame, run_id: str, staged: DataFrame | None = None
+) -> DataFrame:
+    """Append the read members that give no rows (and why) to the failure table.
+
+    Excess fields (found while parsing, in ``staged``) outrank the layout's reason.
+    """
+    keys = ["archive", "member_idx"]
+    info = layouts.where(F.col("read")).select(*keys, "member", "service", "failure")
+    if staged is not None:
+        excess = excess_members(staged).withColumn("_excess", F.lit(True))
+        info = info.join(F.broadcast(excess), keys, "left").withColumn(
+            "failure", F.when(F.col("_excess"), F.lit("excess_fields")).otherwise(F.col("failure"))
+        )
+    failures = info.where(F.col("failure").isNotNull()).select(
+        *keys, "member", "service", F.col("failure").alias("reason")
     )
     wh.append(
         failures.withColumn("run_id", F.lit(run_id)).withColumn("registrado_em", F.current_timestamp()),
@@ -208,7 +223,9 @@ def load_municipalities(
             "sigla_uf_unknown": ~F.col("uf_known"),
             "cod_ibge_range": ~in_int32("cod_ibge"),
         }).drop("uf_known")
-        staged, counts = _stage(wh, W.DIM_MUNICIPIOS, run_id, checked)
+        staged = _stage(wh, W.DIM_MUNICIPIOS, run_id, checked)
+        row = staged.agg(F.count(F.lit(1)).alias("offered"), F.count_if(F.size("reasons") > 0).alias("rejected")).first()
+        counts = {k: row[k] or 0 for k in ("offered", "rejected")}
         valid, rejected = split_valid(staged)
         _quarantine(wh, rejected, W.QUARANTINE_MUNICIPIOS, run_id)
         firsts = first_row_per_key(valid, ["cod_ibge"], ["nome_municipio", "sigla_uf", "capital"])
@@ -232,7 +249,7 @@ def mobile_candidates(
 ) -> DataFrame:
     """Staged mobile lines (months kept in an array) with operator id and a municipality
     check; ``mobile_journal_rows`` turns them into validated monthly rows."""
-    staged = mobile_staged_lines(lines, years, layouts)
+    staged = mobile_staged_lines(lines, years, layouts, keep_markers=True)
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
     staged = staged.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
     return foreign_key_check(staged, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
@@ -264,7 +281,7 @@ def mobile_journal_rows(staged_lines: DataFrame) -> DataFrame:
 
 def read_journal(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
     """The validated candidate rows of one load, as its staging folder holds them."""
-    staged = wh.spark.read.parquet(outcome.staging_path)
+    staged = without_failed_members(wh.spark.read.parquet(outcome.staging_path))
     return mobile_journal_rows(staged) if outcome.table == W.FATO_MOVEL else staged
 
 
@@ -304,15 +321,16 @@ def load_mobile(
         raise ValueError("on_duplicate must be 'first' or 'sum'")
     run_id = _new_run_id()
     keys = list(W.FACT_KEYS[W.FATO_MOVEL])
-    layouts = service_layouts(lines, presets.MOBILE, years)
+    layouts = service_layouts(lines, presets.MOBILE, years, with_stats=False)
     source = _first_archive(layouts)
 
     def body() -> LoadOutcome:
-        record_member_failures(wh, layouts, run_id)
-        staged, counts = _stage(
-            wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts), _mobile_stage_metrics()
-        )
-        valid, rejected = split_valid(mobile_journal_rows(staged))
+        staged = _stage(wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts))
+        record_member_failures(wh, layouts, run_id, staged)
+        journal = without_failed_members(staged)
+        row = journal.agg(*[m.alias(k) for k, m in _mobile_stage_metrics().items()]).first()
+        counts = {k: row[k] or 0 for k in ("offered", "rejected")}
+        valid, rejected = split_valid(mobile_journal_rows(journal))
         _quarantine(wh, rejected, W.QUARANTINE_MOVEL, run_id)
         key_rejected = 0
         if on_duplicate == "first":
@@ -345,17 +363,18 @@ def load_mobile(
 # --------------------------------------------------------------------------- broadband
 
 def broadband_grain_rows(
-    lines: DataFrame, years: tuple[int, int], layouts: DataFrame
+    lines: DataFrame, years: tuple[int, int], layouts: DataFrame, markers: bool = False
 ) -> DataFrame:
     """Per-member sums of staged broadband rows at the fact grain (NULLs group together).
 
     ``rows`` counts the staged rows of each grain row. Partial aggregation runs before
     the shuffle, so many lines of one hot municipality collapse map-side.
     """
-    staged = broadband_staged_rows(lines, years, layouts).withColumn(
+    staged = broadband_staged_rows(lines, years, layouts, keep_markers=markers).withColumn(
         "data_referencia", month_start_date("ano", "mes")
     )
-    return staged.groupBy(*BROADBAND_GRAIN).agg(
+    grain = [*BROADBAND_GRAIN, "excess"] if markers else list(BROADBAND_GRAIN)
+    return staged.groupBy(*grain).agg(
         *[F.sum(m).alias(m) for m in BROADBAND_MEASURES], F.count(F.lit(1)).alias("rows")
     )
 
@@ -364,7 +383,7 @@ def broadband_candidates(
     lines: DataFrame, wh: W.Warehouse, years: tuple[int, int], layouts: DataFrame
 ) -> DataFrame:
     """Grain rows with operator id and validation reasons."""
-    grains = broadband_grain_rows(lines, years, layouts)
+    grains = broadband_grain_rows(lines, years, layouts, markers=True)
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
     grains = grains.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
     grains = foreign_key_check(grains, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
@@ -397,13 +416,16 @@ def load_broadband(
     """
     run_id = _new_run_id()
     keys = list(W.FACT_KEYS[W.FATO_BANDA_LARGA])
-    layouts = service_layouts(lines, presets.BROADBAND, years)
+    layouts = service_layouts(lines, presets.BROADBAND, years, with_stats=False)
     source = _first_archive(layouts)
 
     def body() -> LoadOutcome:
-        record_member_failures(wh, layouts, run_id)
-        staged, counts = _stage(wh, W.FATO_BANDA_LARGA, run_id, broadband_candidates(lines, wh, years, layouts))
-        valid, rejected = split_valid(staged)
+        staged = _stage(wh, W.FATO_BANDA_LARGA, run_id, broadband_candidates(lines, wh, years, layouts))
+        record_member_failures(wh, layouts, run_id, staged)
+        journal = without_failed_members(staged)
+        row = journal.agg(F.count(F.lit(1)).alias("offered"), F.count_if(F.size("reasons") > 0).alias("rejected")).first()
+        counts = {k: row[k] or 0 for k in ("offered", "rejected")}
+        valid, rejected = split_valid(journal)
         _quarantine(wh, rejected, W.QUARANTINE_BANDA_LARGA, run_id)
         firsts = first_row_per_key(valid, keys, list(BROADBAND_ORDER), null_safe=null_safe)
         target = wh.table(W.FATO_BANDA_LARGA).where(_window_months(years))

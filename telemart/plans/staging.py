@@ -45,6 +45,7 @@ def service_layouts(
     service: str,
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     materialize: bool = True,
+    with_stats: bool = True,
 ) -> DataFrame:
     """Layouts of every '.csv' member of a service's line table, with ``service`` and
     ``read`` (member_manifest rule) added.
@@ -53,7 +54,8 @@ def service_layouts(
     shared checkpoint folder (written once), so later size checks and broadcasts do not
     scan the lines again.
     """
-    layouts = member_layouts(spread_if_narrow(lines, *LINE_KEY), ALIASES[service], periods=service == presets.MOBILE)
+    source = spread_if_narrow(lines, *LINE_KEY) if with_stats else lines
+    layouts = member_layouts(source, ALIASES[service], periods=service == presets.MOBILE, with_stats=with_stats)
     layouts = layouts.withColumn("service", F.lit(service)).withColumn(
         "read", read_flag("member", "service", years)
     )
@@ -62,6 +64,12 @@ def service_layouts(
     return layouts
 
 
+def _parsable(layouts: DataFrame) -> DataFrame:
+    """Read members whose lines can be parsed: no failure, or only a missing code column
+    (their lines are still scanned for excess fields, which outranks that reason)."""
+    return layouts.where(F.col("read") & F.coalesce(F.col("failure") == "no_code_column", F.col("failure").isNull()))
+
+
 def _pick(name: str, aliases: dict) -> Column:
     return pick(F.col("fields"), F.col(f"pos_{name}"), len(aliases[name]))
 
@@ -70,6 +78,7 @@ def mobile_staged_lines(
     lines: DataFrame,
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     layouts: DataFrame | None = None,
+    keep_markers: bool = False,
 ) -> DataFrame:
     """Typed mobile lines: one row per data line with its line-level values and the array
     ``months`` of its in-window month cells ``struct(period_pos, ano, mes, acessos_total)``.
@@ -78,7 +87,9 @@ def mobile_staged_lines(
     journal several times smaller than the exploded rows; ``explode_months`` turns it into
     ``mobile_staged_rows``. Lines without a code, or without any in-window month, are
     dropped. Year is lenient (NULL -> window start), month and code exact, count lenient
-    (NULL -> 0).
+    (NULL -> 0). With ``keep_markers`` a line with more fields than its header is kept
+    (``excess`` true) whatever it holds, so a load can drop its whole member without a
+    separate pass over the lines.
     """
     start, end = years
     aliases = presets.MOBILE_ALIASES
@@ -92,8 +103,8 @@ def mobile_staged_lines(
         )),
         lambda s: s["ano"].between(start, end) & s["mes"].isNotNull(),
     )
-    usable = layouts.where(F.col("read") & F.col("failure").isNull()).select(
-        "archive", "member_idx", "member",
+    usable = _parsable(layouts).select(
+        "archive", "member_idx", "member", "n_header",
         *[f"pos_{c}" for c in aliases], *[f"has_{c}" for c in aliases],
         (F.size("periods") > 0).alias("is_wide"),
         in_window.cast(slot_type).alias("slots"),
@@ -122,8 +133,12 @@ def mobile_staged_lines(
         geracao.alias("geracao"), cobranca.alias("cobranca"),
         *[v.alias(k) for k, v in flags.items()],
         cells.cast(MONTHS_TYPE).alias("months"),
-    ).where(F.col("cod_ibge").isNotNull() & (F.size("months") > 0))
-    return per_line.withColumn("operator", canonical_operator("empresa"))
+        "excess",
+    )
+    keep = F.col("cod_ibge").isNotNull() & (F.size("months") > 0) & ~F.col("excess")
+    per_line = per_line.where(keep | F.col("excess") if keep_markers else keep)
+    per_line = per_line.withColumn("operator", canonical_operator("empresa"))
+    return per_line if keep_markers else per_line.drop("excess")
 
 
 MONTHS_TYPE = "array<struct<period_pos:int,ano:int,mes:bigint,acessos_total:bigint>>"
@@ -166,6 +181,7 @@ def broadband_staged_rows(
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     layouts: DataFrame | None = None,
     keep_raw: bool = False,
+    keep_markers: bool = False,
 ) -> DataFrame:
     """Typed broadband rows of the read, well-formed members that have a code column.
 
@@ -173,13 +189,14 @@ def broadband_staged_rows(
     exact and required; count lenient (NULL -> 0). The technology label is the first
     non-NULL of its aliases, title-cased; the five medium buckets get the count when
     their pattern matches, else 0; a member with no technology column gets NULL
-    technology and buckets. With ``keep_raw`` the raw company and label are kept.
+    technology and buckets. With ``keep_raw`` the raw company and label are kept; with
+    ``keep_markers`` lines with more fields than their header are kept (``excess``).
     """
     start, end = years
     aliases = presets.BROADBAND_ALIASES
     layouts = layouts if layouts is not None else service_layouts(lines, presets.BROADBAND, years)
-    usable = layouts.where(F.col("read") & F.col("failure").isNull()).select(
-        "archive", "member_idx", "member",
+    usable = _parsable(layouts).select(
+        "archive", "member_idx", "member", "n_header",
         *[f"pos_{c}" for c in aliases], *[f"has_{c}" for c in aliases],
     )
     rows = parsed_lines(spread_if_narrow(lines, *LINE_KEY), bounded_broadcast(usable))
@@ -195,10 +212,14 @@ def broadband_staged_rows(
         F.col("has_tecnologia"),
         _pick("velocidade", aliases).alias("velocidade_contratada"),
         lenient_int(F.when(F.col("has_acessos"), _pick("acessos", aliases)), 0).alias("acessos_total"),
-        "member",
-    ).where(
+        "member", "excess",
+    )
+    keep = (
         F.col("ano_long").between(start, end) & F.col("mes").isNotNull() & F.col("cod_ibge").isNotNull()
-    ).withColumn("ano", F.col("ano_long").cast("int"))
+        & ~F.col("excess")
+    )
+    typed = typed.where(F.coalesce(keep, F.lit(False)) | F.col("excess") if keep_markers else keep)
+    typed = typed.withColumn("ano", F.col("ano_long").cast("int"))
     has_tech = F.col("has_tecnologia")
     buckets = split_measure_zero("tecnologia_raw", "acessos_total", presets.MEDIUM_RULES)
     typed = typed.withColumns({
@@ -207,4 +228,4 @@ def broadband_staged_rows(
         **{k: F.when(has_tech, v).cast("long") for k, v in buckets.items()},
     })
     cols = list(BROADBAND_STAGED_COLUMNS) + (["empresa", "tecnologia_raw", "member"] if keep_raw else [])
-    return typed.select(*cols)
+    return typed.select(*cols, *(["excess"] if keep_markers else []))

@@ -99,6 +99,7 @@ def member_layouts(
     periods: bool,
     sep: str = ";",
     suffix: str = ".csv",
+    with_stats: bool = True,
 ) -> DataFrame:
     """One row per ``suffix`` member of a line table, describing how to read it.
 
@@ -109,6 +110,11 @@ def member_layouts(
     empty unless ``periods``) and ``failure`` ('decode_error' when extraction marked the
     member undecodable, 'excess_fields' when a line has more fields than the header,
     'no_code_column', or NULL).
+
+    With ``with_stats=False`` the per-member aggregate over all data lines is skipped:
+    ``data_lines`` and ``max_fields`` are NULL and excess fields are not detected here
+    (the loads detect them while parsing instead); decode markers are still found by a
+    scan of ``line_no < 0``, which Parquet statistics prune.
     """
     csv = F.lower(F.col("member")).endswith(suffix.lower())
     headers = (
@@ -126,13 +132,21 @@ def member_layouts(
     )
     headers = headers.unionByName(unreadable)
     data = F.col("line_no") >= 1
-    stats = (
-        lines.where((F.col("line_no") != 0) & csv)
-        .groupBy(F.col("archive"), F.col("member_idx").cast("int").alias("member_idx"))
-        .agg(F.count_if(data).alias("data_lines"),
-             F.max(F.when(data, F.size(split_fields("line", sep)))).alias("max_fields"),
-             F.count_if(F.col("line_no") < 0).alias("decode_errors"))
-    )
+    if with_stats:
+        stats = (
+            lines.where((F.col("line_no") != 0) & csv)
+            .groupBy(F.col("archive"), F.col("member_idx").cast("int").alias("member_idx"))
+            .agg(F.count_if(data).alias("data_lines"),
+                 F.max(F.when(data, F.size(split_fields("line", sep)))).alias("max_fields"),
+                 F.count_if(F.col("line_no") < 0).alias("decode_errors"))
+        )
+    else:
+        stats = (
+            lines.where((F.col("line_no") < 0) & csv)
+            .groupBy(F.col("archive"), F.col("member_idx").cast("int").alias("member_idx"))
+            .agg(F.lit(None).cast("long").alias("data_lines"), F.lit(None).cast("int").alias("max_fields"),
+                 F.count(F.lit(1)).alias("decode_errors"))
+        )
     layout = headers.join(stats, ["archive", "member_idx"], "left").withColumns({
         "n_header": F.size("header"),
         "data_lines": F.coalesce(F.col("data_lines"), F.lit(0).cast("long")),
@@ -168,9 +182,11 @@ def parsed_lines(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFr
     data = lines.where(F.col("line_no") >= 1).select(
         "archive", F.col("member_idx").cast("int").alias("member_idx"), "line_no", "line"
     )
-    return data.join(layouts, ["archive", "member_idx"], "inner").withColumn(
-        "fields", null_tokens(split_fields("line", sep))
-    )
+    raw = split_fields("line", sep)
+    joined = data.join(layouts, ["archive", "member_idx"], "inner").withColumn("fields", null_tokens(raw))
+    if "n_header" in layouts.columns:
+        joined = joined.withColumn("excess", F.size("fields") > F.col("n_header"))
+    return joined
 
 
 def member_cells(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFrame:
