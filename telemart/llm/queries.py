@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import quality_rules, simhash
+from telemart.llm import decontamination, packing, quality_rules, simhash
 from telemart.session import materialize
 
 
@@ -30,3 +30,14 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item found in it, with the matching passage."""
+    leaks = decontamination.leaks_of(F.col("text"), _table(spark, source_dir, "benchmark"))
+    return _table(spark, source_dir, "documents").select("doc_id", F.inline(leaks))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of at most 1024 tokens."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"), with_ids=False)
