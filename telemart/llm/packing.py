@@ -10,6 +10,7 @@ a monotone queue gives in constant time.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -27,6 +28,16 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same for texts below U+0250 with their letters, digits and spaces spelled out, which is faster.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
+    f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+NOT_LATIN = re.compile("[^\x00-ɏ]")
+# Byte-level vocabularies write visible Latin-1 characters as themselves and other bytes from U+0100 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 CACHED_WORDS = 400_000
 ID = np.dtype("<u4")
 
@@ -42,16 +53,15 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = self._plain(word)
+        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        self[word] = ids = np.array([token.id for token in tokens], ID).tobytes()
         return ids
 
-    def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
-            return self._plain(text)
-        return b"".join([self[word] for word in WORDS.findall(text)])
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+        words = WORDS if NOT_LATIN.search(text) else LATIN_WORDS
+        return b"".join(map(self.__getitem__, words.findall(text)))
 
     def sentence_ends(self) -> np.ndarray:
         """For each token id, whether a sentence or line ends after it."""
@@ -92,10 +102,10 @@ def possible_cuts(ids: np.ndarray, ends: np.ndarray, document_ends: np.ndarray,
     return cuts.astype(np.int64).tolist(), price.tolist()
 
 
-def best_cuts(cuts: list[int], price: list[float], length: int) -> list[int]:
+def best_cuts(cuts: list[int], price: list[float], length: int, open_end: bool = False) -> list[int]:
     """The cuts, first and last included, with the least padding plus prices.
 
-    No two neighbours in ``cuts`` may be more than ``length`` apart.
+    With ``open_end``, the last sequence is left out and costs nothing: others will fill it. No two neighbours in ``cuts`` may be more than ``length`` apart.
     """
     cost, before = [0.0], [0]
     queue: deque[tuple[float, int]] = deque([(float(cuts[0]), 0)])  # (cost + position, index), increasing
@@ -112,6 +122,8 @@ def best_cuts(cuts: list[int], price: list[float], length: int) -> list[int]:
             queue.pop()
         queue.append((key, i))
     chosen = [len(cuts) - 1]
+    if open_end:
+        chosen = [min((i for i in range(len(cuts)) if cuts[i] >= cuts[-1] - length), key=cost.__getitem__)]
     while chosen[-1]:
         chosen.append(before[chosen[-1]])
     return [cuts[i] for i in reversed(chosen)]
@@ -147,14 +159,10 @@ class Packer:
         """Pack what was added. Unless ``last``, the final sequence is left open for what follows."""
         data = b"".join(ids for *_, ids in self.documents)
         document_ends = np.cumsum([len(ids) // 4 for *_, ids in self.documents], dtype=np.int64)
-        chosen = [0]
-        if data:
-            cuts, price = possible_cuts(np.frombuffer(data, ID), self.ends, document_ends, self.policy)
-            chosen = best_cuts(cuts, price, self.policy.length)
-        if not last:
-            chosen.pop()
-        elif self.policy.unpadded_powers and len(chosen) > 1:
-            chosen[-1:] = power_lengths(chosen[-2], chosen[-1])
+        cuts, price = possible_cuts(np.frombuffer(data, ID), self.ends, document_ends, self.policy)
+        chosen = best_cuts(cuts, price, self.policy.length, open_end=not last or self.policy.unpadded_powers)
+        if last:
+            chosen += power_lengths(chosen[-1], cuts[-1])  # nothing if the end was not left open
         rows: dict[str, list] = {name: [] for name in COLUMNS.names if name != "ids" or self.with_ids}
         k, start = 0, 0  # the document that holds the next token, and where its rest starts
         for begin, end in zip(chosen, chosen[1:], strict=False):
