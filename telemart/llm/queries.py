@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import decontamination, packing, quality_rules, simhash
+from telemart.llm import decontamination, packing, quality_rules, repeats, simhash
 from telemart.session import materialize
 
 
@@ -41,3 +41,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every token of every document lies in training sequences of at most 1024 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), with_ids=False)
+
+
+def repeated_strings_cut(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cut = repeats.cut_repeats(_table(spark, source_dir, "documents"), length=200)
+    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
