@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import decontamination, packing, quality_rules, repeats, simhash
+from telemart.llm import decontamination, packing, quality_rules, repeats, rule_ensemble, simhash, toxicity
 from telemart.session import materialize
 
 
@@ -47,3 +47,26 @@ def repeated_strings_cut(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     cut = repeats.cut_repeats(_table(spark, source_dir, "documents"), length=200)
     return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
+def _held_out() -> Column:
+    """A fifth of the ids, set aside to judge classifiers on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is good, by rules learned from the labels that are not held out."""
+    stats = materialize(quality_rules.with_statistics(_table(spark, source_dir, "documents")), "text-stats")
+    labels = _table(spark, source_dir, "labels").where(~_held_out()).select("doc_id", "quality")
+    ensemble = rule_ensemble.fit(stats.join(labels, "doc_id"), "quality")
+    score = ensemble.score(rule_ensemble.features(F.col("stats")))
+    scored = stats.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic, by the nearest examples that are not held out."""
+    labels = _table(spark, source_dir, "labels").where(~_held_out())
+    scored = toxicity.score_documents(_table(spark, source_dir, "documents"), labels)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "nearest")

@@ -111,7 +111,9 @@ def repeated_parts(docs: DataFrame, length: int = 200) -> DataFrame:
         _find_stretches(length), "key long, start long, windows int, place int, anchor long, content long"
     )
     counts = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    repeated = materialize(stretches.join(counts.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "anchor"), "repeats")
+    # written first, so that the join below reads plain tables and can split a very frequent anchor
+    counts = materialize(counts.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "repeats")
+    repeated = materialize(stretches.join(counts, "anchor"), "repeats")
     equal = repeated.where("not mixed").select("key", F.col("start").alias("first"), (F.col("start") + F.col("windows") + (length - 1)).alias("last"))
 
     mixed = repeated.where("mixed")
