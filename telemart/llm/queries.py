@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import decontamination, packing, quality_rules, repeats, rule_ensemble, simhash, toxicity
+from telemart.llm import (
+    content, decontamination, licences, packing, quality_rules, repeats, rule_ensemble, simhash, toxicity, warc,
+)
 from telemart.session import materialize
 
 
@@ -70,3 +72,20 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxicity.score_documents(_table(spark, source_dir, "documents"), labels)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "nearest")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The record of every page after writing all pages to web archives and reading these."""
+    records = warc.round_trip(_table(spark, source_dir, "pages"), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", content.main_text_of(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the documents that reads like a licence notice, with its family."""
+    return licences.licence_notices(_table(spark, source_dir, "documents"))
