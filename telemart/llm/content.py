@@ -156,7 +156,7 @@ def content_blocks(blocks: list[Block], least_share: float = 0.05) -> list[Block
         containers[path[:-1]] = max(containers.get(path[:-1], 0.0), ratio * totals[path][0])
     least = least_share * max(containers.values(), default=0.0)
     chosen = {path for path, score in containers.items() if score >= least}
-    return [b for b in blocks if any(b.path[:n] in chosen for n in range(len(b.path)))]
+    return [b for b in blocks if any(b.path[:n] in chosen for n in range(max(1, len(b.path))))]
 
 
 def main_text(page: str | None) -> str:
