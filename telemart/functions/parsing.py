@@ -28,12 +28,22 @@ def parse_decimal(col: Column | str) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
 
 
+def _whole_number(col: Column | str) -> Column:
+    """A parsed number truncated to a long; beyond the range of a long, the nearest long."""
+    exact = parse_decimal(col).try_cast("long")
+    s = F.trim(_as_column(col))
+    size = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    beyond = F.when(size >= 2.0**63, F.lit(2**63 - 1)).when(size <= -(2.0**63), F.lit(-(2**63)))
+    return F.coalesce(exact, beyond)
+
+
 def lenient_int(col: Column | str, default: int | None = None) -> Column:
     """Parse a number and truncate it toward zero; junk gives ``default`` (NULL if None).
 
-    '12.9' -> 12, '1e3' -> 1000, '1.234' -> 1, '-3' -> -3, '1,5' -> default.
+    '12.9' -> 12, '1e3' -> 1000, '1.234' -> 1, '-3' -> -3, '1,5' -> default. A number too large
+    for a long becomes the largest one, so that range checks see it.
     """
-    value = parse_decimal(col).try_cast("long")
+    value = _whole_number(col)
     return value if default is None else F.coalesce(value, F.lit(default).cast("long"))
 
 
@@ -69,6 +79,13 @@ def month_start_date(year: Column | str, month: Column | str) -> Column:
     return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
+def exact_sum(col: Column | str) -> Column:
+    """The sum of longs; beyond the range of a long, the nearest long instead of an error."""
+    total = F.sum(_as_column(col).cast("decimal(38,0)"))
+    low, high = (F.lit(v).cast("decimal(38,0)") for v in (-(2**63), 2**63 - 1))
+    return F.when(total.isNotNull(), F.greatest(low, F.least(high, total))).cast("long")
+
+
 def in_int32(col: Column | str) -> Column:
     """True when a long value fits a signed 32-bit integer (NULL stays NULL)."""
     return _as_column(col).between(-(2**31), 2**31 - 1)

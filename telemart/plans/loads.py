@@ -24,14 +24,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telemart import presets
-from telemart.functions.parsing import in_int32, month_start_date
+from telemart.functions.parsing import exact_sum, in_int32, month_start_date
 from telemart.operators.joins import bounded_broadcast, exclude_existing_keys, foreign_key_check
 from telemart.operators.rows import first_row_per_key, split_valid, validate_rows
 from telemart.plans import warehouse as W
@@ -139,12 +140,19 @@ def _append_with_ids(
     return inserted, start, last
 
 
-def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body) -> LoadOutcome:
+@contextmanager
+def _failure_logged(wh: W.Warehouse, table: str, run_id: str, source: str | None = None) -> Iterator[None]:
+    """Leave an audit row with the whole message if the block fails, and let the error pass."""
     try:
-        outcome = body()
+        yield
     except Exception as exc:
-        wh.log(table, source, W.STATUS_ERROR, 0, 0, 0, message=str(exc)[:2000], run_id=run_id)
+        wh.log(table, source or "(unreadable)", W.STATUS_ERROR, 0, 0, 0, message=str(exc), run_id=run_id)
         raise
+
+
+def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body) -> LoadOutcome:
+    with _failure_logged(wh, table, run_id, source):
+        outcome = body()
     wh.log(table, source, outcome.status, outcome.inserted, outcome.skipped, outcome.rejected, run_id=run_id)
     return outcome
 
@@ -291,8 +299,8 @@ def _sum_per_key(valid: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFram
     order = F.struct(*[F.col(c) for c in MOBILE_ORDER])
     sums = valid.groupBy(*keys).agg(
         F.first("ano").alias("ano"), F.first("mes").alias("mes"),
-        F.sum("acessos_total").alias("acessos_total"),
-        *[F.sum(b).alias(b) for b in MOBILE_BUCKETS],
+        exact_sum("acessos_total").alias("acessos_total"),
+        *[exact_sum(b).alias(b) for b in MOBILE_BUCKETS],
         F.min_by(F.struct("member", "archive", "member_idx"), order).alias("first"),
     ).select(*keys, "ano", "mes", "acessos_total", *MOBILE_BUCKETS,
              F.col("first.member").alias("member"), F.col("first.archive").alias("archive"),
@@ -321,8 +329,9 @@ def load_mobile(
         raise ValueError("on_duplicate must be 'first' or 'sum'")
     run_id = _new_run_id()
     keys = list(W.FACT_KEYS[W.FATO_MOVEL])
-    layouts = service_layouts(lines, presets.MOBILE, years, with_stats=False)
-    source = _first_archive(layouts)
+    with _failure_logged(wh, W.FATO_MOVEL, run_id):
+        layouts = service_layouts(lines, presets.MOBILE, years, with_stats=False)
+        source = _first_archive(layouts)
 
     def body() -> LoadOutcome:
         staged = _stage(wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts))
@@ -375,7 +384,7 @@ def broadband_grain_rows(
     )
     grain = [*BROADBAND_GRAIN, "excess"] if markers else list(BROADBAND_GRAIN)
     return staged.groupBy(*grain).agg(
-        *[F.sum(m).alias(m) for m in BROADBAND_MEASURES], F.count(F.lit(1)).alias("rows")
+        *[exact_sum(m).alias(m) for m in BROADBAND_MEASURES], F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -416,8 +425,9 @@ def load_broadband(
     """
     run_id = _new_run_id()
     keys = list(W.FACT_KEYS[W.FATO_BANDA_LARGA])
-    layouts = service_layouts(lines, presets.BROADBAND, years, with_stats=False)
-    source = _first_archive(layouts)
+    with _failure_logged(wh, W.FATO_BANDA_LARGA, run_id):
+        layouts = service_layouts(lines, presets.BROADBAND, years, with_stats=False)
+        source = _first_archive(layouts)
 
     def body() -> LoadOutcome:
         staged = _stage(wh, W.FATO_BANDA_LARGA, run_id, broadband_candidates(lines, wh, years, layouts))

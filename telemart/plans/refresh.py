@@ -47,12 +47,22 @@ def monthly_refresh(
     feed_source: str = "localities",
 ) -> RefreshResult:
     """Initialise the warehouse if needed, then load municipalities, mobile and broadband,
-    in that order (the facts' municipality checks need the dimension first)."""
+    in that order (the facts' municipality checks need the dimension first).
+
+    A load that fails leaves an outcome with status ``erro`` and its message in the audit table; the
+    others still run."""
     wh = W.open_warehouse(spark, location)
     result = RefreshResult(wh)
-    result.outcomes.append(load_municipalities(spark, feed, wh, source=feed_source))
-    result.outcomes.append(load_mobile(spark, mobile_lines, wh, years))
-    result.outcomes.append(load_broadband(spark, broadband_lines, wh, years))
+    loads = {
+        W.DIM_MUNICIPIOS: lambda: load_municipalities(spark, feed, wh, source=feed_source),
+        W.FATO_MOVEL: lambda: load_mobile(spark, mobile_lines, wh, years),
+        W.FATO_BANDA_LARGA: lambda: load_broadband(spark, broadband_lines, wh, years),
+    }
+    for table, load in loads.items():
+        try:
+            result.outcomes.append(load())
+        except Exception:  # the load has logged it
+            result.outcomes.append(LoadOutcome(table, "", "", 0, 0, 0, 0, W.STATUS_ERROR))
     return result
 
 

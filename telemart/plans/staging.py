@@ -112,11 +112,11 @@ def mobile_staged_lines(
     rows = parsed_lines(spread_if_narrow(lines, *LINE_KEY), bounded_broadcast(usable))
     wide = F.col("is_wide")
     cells = F.when(wide, F.transform("slots", lambda s: F.struct(
-        (s["idx"] + 1).alias("period_pos"), s["ano"].alias("ano"), s["mes"].alias("mes"),
+        (s["idx"] + 1).alias("period_pos"), s["ano"].cast("long").alias("ano"), s["mes"].alias("mes"),
         lenient_int(F.get(F.col("fields"), s["idx"]), 0).alias("acessos_total"),
     ))).otherwise(F.filter(F.array(F.struct(
         F.lit(0).alias("period_pos"),
-        F.coalesce(lenient_int(_pick("ano", aliases)).cast("int"), F.lit(start)).alias("ano"),
+        F.coalesce(lenient_int(_pick("ano", aliases)), F.lit(start).cast("long")).alias("ano"),
         F.when(F.col("has_mes"), exact_int(_pick("mes", aliases))).otherwise(F.lit(1).cast("long")).alias("mes"),
         lenient_int(F.when(F.col("has_acessos"), _pick("acessos", aliases)), 0).alias("acessos_total"),
     )), lambda c: c["ano"].between(start, end) & c["mes"].isNotNull()))
@@ -219,7 +219,7 @@ def broadband_staged_rows(
         & ~F.col("excess")
     )
     typed = typed.where(F.coalesce(keep, F.lit(False)) | F.col("excess") if keep_markers else keep)
-    typed = typed.withColumn("ano", F.col("ano_long").cast("int"))
+    typed = typed.withColumn("ano", F.col("ano_long").try_cast("int"))
     has_tech = F.col("has_tecnologia")
     buckets = split_measure_zero("tecnologia_raw", "acessos_total", presets.MEDIUM_RULES)
     typed = typed.withColumns({

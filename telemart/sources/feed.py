@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemart import presets
 from telemart.functions.text import membership_flag
@@ -22,13 +23,26 @@ FEED_SCHEMA = (
 )
 
 
-def read_feed_json(spark: SparkSession, path: str, schema: str = FEED_SCHEMA) -> DataFrame:
-    """Read a feed file holding one JSON array of municipality objects, with a fixed schema.
+# The same with the key names that the service sends.
+SENT_SCHEMA = (
+    "id bigint, nome string, "
+    f"microrregiao struct<id:bigint,nome:string,mesorregiao:struct<id:bigint,nome:string,UF:{_UF}>>, "
+    f"`regiao-imediata` struct<id:bigint,nome:string,`regiao-intermediaria`:struct<id:bigint,nome:string,UF:{_UF}>>"
+)
+
+
+def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a feed file holding one JSON array of municipality objects, as the service sends it.
+
+    Keys are renamed to those of ``FEED_SCHEMA``.
 
     A single array spans the file, so each file is parsed by one task; the feed describes
     each municipality once (thousands of rows) and does not grow with the fact data.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    sent = spark.read.schema(SENT_SCHEMA).option("multiLine", True).json(path)
+    return sent.toDF("id", "nome", "microrregiao", "regiao_imediata").select(
+        "id", "nome", *(F.col(name).cast(StructType.fromDDL(FEED_SCHEMA)[name].dataType).alias(name) for name in ("microrregiao", "regiao_imediata"))
+    )
 
 
 def struct_path(path: Sequence[str]) -> Column:

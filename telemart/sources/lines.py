@@ -65,10 +65,15 @@ def normalize_header_name(name: Column) -> Column:
     return F.regexp_replace(F.lower(strip_whitespace(name)), " ", "_")
 
 
+def without_carriage_return(line: Column | str) -> Column:
+    """The line without the carriage return that members with CR LF line ends leave on it."""
+    return F.regexp_replace(_as_column(line), "\r$", "")
+
+
 def header_names(line: Column | str, sep: str = ";") -> Column:
     """Normalised column names of a header line (a leading byte-order mark is dropped)."""
     line = F.regexp_replace(_as_column(line), "^" + BOM, "")
-    return F.transform(split_fields(line, sep), normalize_header_name)
+    return F.transform(split_fields(without_carriage_return(line), sep), normalize_header_name)
 
 
 def _positions(header: Column, aliases: Sequence[str]) -> Column:
@@ -182,8 +187,10 @@ def parsed_lines(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFr
     data = lines.where(F.col("line_no") >= 1).select(
         "archive", F.col("member_idx").cast("int").alias("member_idx"), "line_no", "line"
     )
-    raw = split_fields("line", sep)
-    joined = data.join(layouts, ["archive", "member_idx"], "inner").withColumn("fields", null_tokens(raw))
+    cells = null_tokens(split_fields(without_carriage_return("line"), sep))
+    # A generated column is computed once: later filters on its cells can't be moved below it and
+    # repeat the split there.
+    joined = data.join(layouts, ["archive", "member_idx"], "inner").withColumn("fields", F.explode(F.array(cells)))
     if "n_header" in layouts.columns:
         joined = joined.withColumn("excess", F.size("fields") > F.col("n_header"))
     return joined
