@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from telemart.session import materialize
 
-BLOCK = 64
+BLOCK, FIRST_BLOCKS = 64, 8  # entries in a block, and blocks that are scored before any is ruled out
 Terms = tuple[tuple[int, int], ...]  # (term, how often), by term
 
 
@@ -93,9 +93,9 @@ class ExampleIndex:
         self.postings = {}
         for term, rows in postings.items():
             ids, weights = np.array([i for i, _ in rows]), np.array([w for _, w in rows])
-            blocks, starts = np.unique(ids // BLOCK, return_index=True)
-            largest = np.maximum.reduceat(weights, starts)
-            self.postings[term] = ids, weights, blocks, np.append(starts, len(ids)), largest
+            block_of = ids // BLOCK
+            blocks, starts = np.unique(block_of, return_index=True)
+            self.postings[term] = ids, weights, block_of, blocks, np.maximum.reduceat(weights, starts)
         self.toxic = np.array([e[1] for e in self.entries], float)
         self.votes = np.array([e[2] for e in self.entries], float)
         self.slope, self.shift = 1.0, 0.0
@@ -107,24 +107,38 @@ class ExampleIndex:
         return [(t, w / length) for (t, _), w in zip(terms, weights, strict=True)]
 
     def nearest(self, terms: Terms) -> list[tuple[float, int]]:
-        """The most similar entries as (cosine, entry), best first; ties go to the first entry."""
+        """The most similar entries as (cosine, entry), best first; ties go to the first entry.
+
+        The most promising blocks are scored first. Their best entries rule out most of the others, and
+        the blocks left are scored together.
+        """
         query = [(w, *self.postings[t]) for t, w in self.vector(terms) if t in self.postings]
         bounds = np.zeros(-(-len(self.entries) // BLOCK))
-        for weight, _, _, blocks, _, largest in query:
+        for weight, _, _, _, blocks, largest in query:
             bounds[blocks] += weight * largest
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == self.policy.neighbours and bounds[block] < best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for weight, ids, weights, blocks, starts, _ in query:
-                at = np.searchsorted(blocks, block)
-                if at < len(blocks) and blocks[at] == block:
-                    part = slice(starts[at], starts[at + 1])
-                    scores[ids[part] - block * BLOCK] += weight * weights[part]
-            best += [(round(float(scores[i]), 9), int(block * BLOCK + i)) for i in np.flatnonzero(scores)]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[: self.policy.neighbours]
-        return best
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        scores = np.zeros(len(self.entries))
+        self._add_scores(scores, query, first)
+        least = self._best(scores)[-1:]
+        enough = scores[least[0]] if len(least) and np.count_nonzero(scores) >= self.policy.neighbours else 0.0
+        self._add_scores(scores, query, ~first & (bounds > 0) & (bounds >= enough - 1e-9))
+        return [(float(scores[i]), int(i)) for i in self._best(scores)]
+
+    @staticmethod
+    def _add_scores(scores: np.ndarray, query: list[tuple], chosen: np.ndarray) -> None:
+        """Add the cosines of the entries in the chosen blocks, rounded so that equal vectors tie."""
+        if chosen.any():
+            for weight, ids, weights, block_of, _, _ in query:
+                among = chosen[block_of]
+                scores[ids[among]] += weight * weights[among]
+            np.round(scores, 9, out=scores)
+
+    def _best(self, scores: np.ndarray) -> np.ndarray:
+        found = np.flatnonzero(scores)
+        if len(found) > self.policy.neighbours:
+            found = found[scores[found] >= -np.partition(-scores[found], self.policy.neighbours - 1)[self.policy.neighbours - 1]]
+        return found[np.argsort(-scores[found], kind="stable")][: self.policy.neighbours]
 
     def vote(self, near: list[tuple[float, int]], own: int | None = None, label: int = 0) -> float:
         """The log odds of the similarity-weighted votes, optionally without one vote of entry ``own``."""
