@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asking the file system that owns it (local or remote)."""
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether a path exists, asking the file system that owns it (without a scheme: the default one)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
