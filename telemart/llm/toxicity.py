@@ -76,6 +76,15 @@ def terms_of(text: Column, terms: list[str]) -> Column:
     return F.arrow_udf(batch, "array<struct<term: int, n: int>>").asNondeterministic()(text)
 
 
+def _documents_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of a task have each term: one row per term and task, however many documents there are."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for found in batch.column(0).flatten().value_counts():
+            counts[found["values"].as_py()] += found["counts"].as_py()
+    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+
+
 @dataclass
 class ExampleIndex:
     """Nearest entries by cosine. ``entries`` has (terms, toxic votes, all votes, an example's id)."""
@@ -204,7 +213,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, policy: SearchPolicy | N
     terms = choose_terms(examples, policy)
     found = materialize(docs.select("doc_id", terms_of(F.col("text"), terms).alias("terms")), "toxicity")
     total = found.count()
-    df = {r["term"]: r["n"] for r in found.select(F.explode("terms.term").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
+    counted = found.select(F.col("terms.term").alias("terms")).mapInArrow(_documents_per_term, "term int, n bigint")
+    df = {r["term"]: r["n"] for r in counted.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = np.array([math.log((1 + total) / (1 + df.get(i, 0))) + 1 for i in range(len(terms))])
     entries = found.join(known, "doc_id").groupBy("terms").agg(F.sum("toxic"), F.count("*"), F.min("doc_id")).collect()  # at most max_examples
     if not entries:
