@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemart.session import materialize
+
 Rule = tuple[tuple[str, str, float], ...]  # (feature, "<=" or ">", threshold), all of which must hold
 
 
@@ -71,21 +73,44 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
-def fit(labelled: DataFrame, label: str, trees: int = 20, depth: int = 3, penalty: float = 0.002, seed: int = 7) -> RuleEnsemble:
-    """Fit rules to all rows of ``labelled`` (the struct ``stats`` and a 0/1 ``label``; NULL: ignored).
+@dataclass(frozen=True)
+class FitPolicy:
+    """``max_examples`` bounds the labelled rows learned from, the others shape the forest and the lasso."""
+
+    max_examples: int = 200_000
+    trees: int = 20
+    depth: int = 3
+    penalty: float = 0.002
+    seed: int = 7
+
 
-    Without rows of both labels there is nothing to learn; the score is then the smoothed share of 1.
+def fit(labelled: DataFrame, label: str, policy: FitPolicy | None = None) -> RuleEnsemble:
+    """Fit rules to ``labelled`` (``doc_id``, the struct ``stats`` and a 0/1 ``label``; NULL: ignored).
+
+    At most about ``policy.max_examples`` rows, chosen by a hash of their id, are learned from. Without
+    rows of both labels there is nothing to learn; the score is then the smoothed share of 1.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), "stats")
+    policy = policy or FitPolicy()
+    known = labelled.where(F.col(label).isin(0, 1))
+    share = policy.max_examples / max(known.count(), policy.max_examples)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    values = features(F.col("stats"))
+    measured = chosen.select(F.col(label).cast("double").alias("label"), *(v.alias(k) for k, v in values.items()))
+    # a few small files: every pass of the fits below is a job over their partitions
+    rows = materialize(measured, "rule-ensemble")
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, n):
         share = (good + 1) / (n + 2)
         return RuleEnsemble(math.log(share / (1 - share)), {})
-    values = features(F.col("stats"))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.5")
-    model = forest.fit(rows.select("label", array_to_vector(F.array(*values.values())).alias("features")))
+    forest = RandomForestClassifier(numTrees=policy.trees, maxDepth=policy.depth, seed=policy.seed, featureSubsetStrategy="0.5")
+    model = forest.fit(rows.select("label", array_to_vector(F.array(*values)).alias("features")))
     rules = sorted(tree_rules(model.toDebugString, list(values)))
-    met = rows.select("label", array_to_vector(F.array(*(holds(r, values) for r in rules))).alias("features"))
+    columns = {name: F.col(name) for name in values}
+    met = rows.select("label", F.array(*(holds(r, columns) for r in rules)).alias("met"))
+    # Many rows meet the same rules: each such pattern is one weighted row. Few partitions suffice for at
+    # most ``max_examples`` rows, and each pass of the fit starts a task for every one.
+    patterns = met.groupBy("label", "met").agg(F.count("*").cast("double").alias("weight")).coalesce(8)
     # on 0/1 features of like meaning, one common penalty is wanted, not one per spread
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60).fit(met)
-    return RuleEnsemble(float(lasso.intercept), {r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w})
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=policy.penalty, standardization=False, maxIter=60, weightCol="weight")
+    fitted = lasso.fit(patterns.select("label", "weight", array_to_vector("met").alias("features")))
+    return RuleEnsemble(float(fitted.intercept), {r: float(w) for r, w in zip(rules, fitted.coefficients, strict=True) if w})
