@@ -11,7 +11,6 @@ each build their own warehouse.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.plans import diagnostics as D
+from telemart.plans import panels as P
 from telemart.plans import reports as R
 from telemart.plans import warehouse as W
 from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, load_municipalities
@@ -37,7 +37,7 @@ from telemart.plans.staging import (
     mobile_staged_rows as _mobile_staged,
     service_layouts,
 )
-from telemart.session import scratch_path
+from telemart.session import folder_state, scratch_path
 from telemart.sources.feed import flatten_feed
 from telemart.sources.manifest import member_manifest as _member_manifest
 
@@ -85,13 +85,16 @@ class LoadedWarehouse:
         return self.refresh.by_table()[table]
 
 
-_LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
-_LAYOUTS: dict[tuple[str, str, str, tuple[int, int]], DataFrame] = {}
+_LOADED: dict[tuple, LoadedWarehouse] = {}
+_LAYOUTS: dict[tuple, DataFrame] = {}
 _LOCK = threading.Lock()
 
 
-def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(source_dir)
+def _key(spark: SparkSession, source_dir: str) -> tuple:
+    """The application and the state of the source tables: newly landed files make a new key."""
+    tables = ("localities", "mobile_lines", "broadband_lines")
+    states = (folder_state(spark, f"{source_dir.rstrip('/')}/{name}.parquet") for name in tables)
+    return spark.sparkContext.applicationId, source_dir.rstrip("/"), *states
 
 
 def layouts_for(spark: SparkSession, source_dir: str, years: tuple[int, int] = presets.DEFAULT_YEARS) -> dict[str, DataFrame]:
@@ -256,7 +259,8 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit table after the monthly refresh."""
-    return loaded_warehouse(spark, source_dir).wh.table(W.ETL_LOG)
+    log = loaded_warehouse(spark, source_dir).wh.table(W.ETL_LOG)
+    return log.withColumns({c: F.col(c).cast("int") for c in ("linhas_inseridas", "linhas_ignoradas", "linhas_erro")})
 
 
 def _with_municipalities(spark: SparkSession, source_dir: str, purpose: str) -> W.Warehouse:
@@ -265,7 +269,7 @@ def _with_municipalities(spark: SparkSession, source_dir: str, purpose: str) ->
     return wh
 
 
-_SUMMED: dict[tuple[str, str], W.Warehouse] = {}
+_SUMMED: dict[tuple, W.Warehouse] = {}
 
 
 def _summed_warehouse(spark: SparkSession, source_dir: str) -> W.Warehouse:
@@ -355,6 +359,22 @@ def broadband_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows of both fact loads per member and reason."""
+    lw = loaded_warehouse(spark, source_dir)
+    parts = [
+        P.quarantine_summary(
+            lw.wh.table(quarantine).where(F.col("run_id") == lw.outcome(table).run_id), table,
+            lw.layouts[service].select("archive", "member_idx", "member"),
+        )
+        for service, table, quarantine in (
+            (presets.MOBILE, W.FATO_MOVEL, W.QUARANTINE_MOVEL),
+            (presets.BROADBAND, W.FATO_BANDA_LARGA, W.QUARANTINE_BANDA_LARGA),
+        )
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def mobile_skipped_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mobile keys with several valid rows: offered, skipped, kept and summed totals."""
     lw = loaded_warehouse(spark, source_dir)
@@ -530,3 +550,12 @@ def capital_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_municipality_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.approx_municipality_total_quantiles(_wh(spark, source_dir))
 
+
+def municipality_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mobile and broadband totals per municipality and month, without gaps."""
+    return P.municipality_panel(_wh(spark, source_dir))
+
+
+def rollout_5g(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many municipalities of each state 5G has reached, month by month."""
+    return P.rollout_5g(_wh(spark, source_dir))

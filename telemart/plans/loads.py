@@ -293,22 +293,20 @@ def read_journal(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
     return mobile_journal_rows(staged) if outcome.table == W.FATO_MOVEL else staged
 
 
-def _sum_per_key(valid: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Sum valid rows per key (bucket sums stay NULL when all NULL); split off keys whose
-    sums leave 32-bit range. The source member is that of the key's first row."""
+def _sum_per_key(valid: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum valid rows per key (bucket sums stay NULL when all NULL). ``reasons`` names what is wrong with
+    the sums, if anything. The source member is that of the key's first row."""
     order = F.struct(*[F.col(c) for c in MOBILE_ORDER])
+    measures = ("acessos_total",) + MOBILE_BUCKETS
     sums = valid.groupBy(*keys).agg(
         F.first("ano").alias("ano"), F.first("mes").alias("mes"),
-        exact_sum("acessos_total").alias("acessos_total"),
-        *[exact_sum(b).alias(b) for b in MOBILE_BUCKETS],
-        F.min_by(F.struct("member", "archive", "member_idx"), order).alias("first"),
-    ).select(*keys, "ano", "mes", "acessos_total", *MOBILE_BUCKETS,
-             F.col("first.member").alias("member"), F.col("first.archive").alias("archive"),
-             F.col("first.member_idx").alias("member_idx"))
+        *[exact_sum(m).alias(m) for m in measures],
+        F.min_by(F.struct("member", *MOBILE_ORDER), order).alias("first"),
+    ).select(*keys, "ano", "mes", *measures, "first.*")
     out_of_range = F.lit(False)
-    for c in ("acessos_total",) + MOBILE_BUCKETS:
-        out_of_range = out_of_range | F.coalesce(~in_int32(c), F.lit(False))
-    return sums.where(~out_of_range), sums.where(out_of_range)
+    for m in measures:
+        out_of_range = out_of_range | F.coalesce(~in_int32(m), F.lit(False))
+    return validate_rows(sums, {"acessos_range": out_of_range})
 
 
 def load_mobile(
@@ -341,14 +339,18 @@ def load_mobile(
         counts = {k: row[k] or 0 for k in ("offered", "rejected")}
         valid, rejected = split_valid(mobile_journal_rows(journal))
         _quarantine(wh, rejected, W.QUARANTINE_MOVEL, run_id)
-        key_rejected = 0
+        offered, rejected_n = int(counts["offered"]), int(counts["rejected"])
         if on_duplicate == "first":
             # Valid mobile keys have no NULL part (month validated, operator always
             # mapped, code required), so the single NULL-equal path applies.
             firsts = first_row_per_key(valid, keys, list(MOBILE_ORDER), null_safe=True)
         else:
-            firsts, bad_keys = _sum_per_key(valid, keys)
-            key_rejected = bad_keys.count()
+            sums = _stage(wh, W.FATO_MOVEL, f"{run_id}-sums", _sum_per_key(valid, keys))
+            firsts, bad_sums = split_valid(sums)
+            row = sums.agg(F.count("*").alias("keys"), F.count_if(F.size("reasons") > 0).alias("bad")).first()
+            offered, rejected_n = rejected_n + row["keys"], rejected_n + row["bad"]
+            _quarantine(wh, bad_sums.withColumn("acessos_total", F.expr("try_cast(acessos_total as bigint)")),
+                        W.QUARANTINE_MOVEL, run_id)
         target = wh.table(W.FATO_MOVEL).where(_window_months(years))
         new = exclude_existing_keys(firsts, target, keys)
         facts = new.withColumns({
@@ -357,11 +359,6 @@ def load_mobile(
         inserted, first_id, last_id = _append_with_ids(
             wh, facts, W.FATO_MOVEL, run_id, sort_by=["cod_ibge"]
         )
-        rejected_n = int(counts["rejected"]) + int(key_rejected)
-        if on_duplicate == "first":
-            offered = int(counts["offered"])
-        else:
-            offered = int(valid.select(*keys).distinct().count()) + int(counts["rejected"])
         skipped = offered - rejected_n - inserted
         return LoadOutcome(W.FATO_MOVEL, source, run_id, offered, inserted, skipped, rejected_n,
                            _status(rejected_n), wh.staging_path(W.FATO_MOVEL, run_id), first_id, last_id)

@@ -55,7 +55,7 @@ SCHEMAS: dict[str, str] = {
     ) + _FACT_TAIL,
     ETL_LOG: (
         "id long, tabela_destino string, arquivo_origem string, data_referencia date, "
-        "status string, linhas_inseridas int, linhas_ignoradas int, linhas_erro int, "
+        "status string, linhas_inseridas long, linhas_ignoradas long, linhas_erro long, "
         "mensagem_erro string, executado_em timestamp"
     ),
     QUARANTINE_MUNICIPIOS: (

@@ -68,6 +68,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of a table's folder (or single file)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(hpath)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def materialize(df, *parts: str):
     """Write ``df`` once to a new folder under the checkpoint root and read it back.
 

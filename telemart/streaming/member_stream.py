@@ -11,7 +11,7 @@ micro-batch (``foreachBatch``):
    listing;
 3. loads the lines of newly completed members with the batch load (staging, validation,
    first row per key, anti join against stored keys, quarantine, one audit row);
-4. records those members as loaded.
+4. calls ``on_loaded`` and then records those members as loaded.
 
 Members complete in arrival order, so first-row-wins across micro-batches equals the
 batch result. If a micro-batch fails after step 3, its replay loads the same members
@@ -98,9 +98,9 @@ class MemberStream:
             outcome = load_mobile(self.spark, lines, self.wh, self.years)
         else:
             outcome = load_broadband(self.spark, lines, self.wh, self.years, null_safe=True)
-        complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.loaded)
         if self.on_loaded is not None:
             self.on_loaded(outcome)
+        complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.loaded)
 
 
 def start_member_stream(
@@ -131,20 +131,27 @@ def start_member_stream(
 def refresh_market_share(wh: W.Warehouse, result_path: str) -> Callable[[LoadOutcome], None]:
     """A callback that keeps a market-share result table current after each mobile load.
 
-    Only the months touched by the load's new facts are recomputed and replaced
-    (dynamic partition overwrite of the month-partitioned result).
+    Only the months of facts stored since the last refresh are recomputed and replaced (dynamic
+    partition overwrite of the month-partitioned result). The last fact id that the result reflects is
+    kept beside it, so a refresh lost between a load and its end is made up by the next call, even
+    if that call's own load adds nothing.
     """
     from telemart.plans.reports import market_share
 
+    spark, seen_path = wh.spark, f"{result_path.rstrip('/')}_seen"
+
     def refresh(outcome: LoadOutcome) -> None:
-        if not outcome.inserted:
-            return
+        seen = -1
+        if path_exists(spark, seen_path):
+            seen = spark.read.schema("last_id long").parquet(seen_path).agg(F.max("last_id")).first()[0]
         facts = wh.table(W.FATO_MOVEL)
-        touched = facts.where(F.col("id").between(outcome.first_id, outcome.last_id)).select(
-            "data_referencia"
-        ).distinct()
-        months = facts.join(bounded_broadcast(touched), "data_referencia", "left_semi")
+        new = facts.where(F.col("id") > seen)
+        last = new.agg(F.max("id")).first()[0]
+        if last is None:
+            return
+        months = facts.join(bounded_broadcast(new.select("data_referencia").distinct()), "data_referencia", "left_semi")
         (market_share(wh, facts=months).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("data_referencia").parquet(result_path))
+        spark.createDataFrame([(last,)], "last_id long").write.mode("append").parquet(seen_path)
 
     return refresh
