@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from telemart.llm import quality_rules as rules
 from telemart.llm.text_stats import text_statistics
@@ -42,6 +43,23 @@ def test_walk_stops_at_the_first_cutoff_that_may_reject_too_many():
     assert choose([30, 0, 0], [5, 50, 500]) is None
 
 
+def test_few_labels_are_pooled_and_tested_jointly():
+    assert rules.pooled_classes([739, 1408, 897, 199], rules.RiskPolicy()) == [range(0, 1), range(1, 2), range(2, 4)]
+    assert rules.pooled_classes([77, 139, 97, 14], rules.RiskPolicy()) == [range(0, 4)]
+    # Good documents are above no cutoff of the first measure, but many are above lenient ones of the second.
+    good, bad = Counter({(15, 10, 9): 300, (15, 2, 9): 27}), Counter({(9, 10, 9): 20, (15, 2, 9): 30, (9, 2, 9): 7})
+    assert rules.choose_rule(good, bad, rules.RiskPolicy(), 1) == (9, 0, 0)
+    assert rules.choose_rule(Counter({(15, 10, 9): 100}), bad, rules.RiskPolicy(), 1) == (0, 0, 0)  # proves too little
+
+
+def test_cutoffs_apply_with_some_hundred_labels(spark):
+    texts = [" ".join(f"w{i}" + " #" * (k % 10 == 0) for i in range(size)) for k, size in enumerate([60, 200, 500, 1300] * 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 != 0)) for k in range(400)], "doc_id long, quality int")
+    kept = rules.keep_good_documents(docs, labels)
+    assert kept.count() == 360 and kept.where("text like '%#%'").count() == 0
+
+
 def test_documents_above_the_cutoffs_go(spark):
     clean, noisy, short = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i} #" for i in range(60)), "too short"
     rows = [(i, noisy if i % 4 == 0 else clean, 7) for i in range(3200)] + [(-1, None, 7), (-2, short, 7), (None, clean, 7)]
