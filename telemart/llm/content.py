@@ -2,8 +2,9 @@
 
 A page is read as blocks (paragraphs, headings, list items, ...), each with the path of elements from the
 root to it. Elements that by their tag, role or name hold menus, adverts, forms, comments and the like are
-left out. For every path, text length and punctuation per block are summed, smoothed over neighbouring
-paths in page order, and fused for all paths of one container; containers far below the best one go.
+left out. For every path, the ratio of text length and punctuation to blocks is taken, and smoothed over
+neighbouring paths in page order. The container with the most of it is the core of the page. The core's whole article stays, as do other containers whose text is about
+as dense, however long the core is, and the headings that lead to them.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ LEFT_OUT_NAMES = {
     "header", "masthead", "comment", "comments", "disqus", "related", "share", "sharing", "social", "newsletter", "subscribe", "popup",
     "modal", "login", "signup", "widget", "pagination", "pager", "toolbar", "skip",
 }
+HEADINGS = {(f"h{i}",) for i in range(1, 7)}
 PUNCTUATION = ".,;:!?…。、"
 
 
@@ -139,8 +141,13 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def _region(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost article around a path, or else its container."""
+    return next((path[: i + 1] for i, tag in enumerate(path) if tag in ("article", "main")), path[:-1])
+
+
 def content_blocks(blocks: list[Block], least_share: float = 0.05) -> list[Block]:
-    """The blocks whose container has at least ``least_share`` of the best container's score."""
+    """The blocks of the core's region and of all paths with at least ``least_share`` of the core's ratio."""
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
     totals: dict[tuple[str, ...], list[float]] = {}  # by path: blocks, unlinked characters, punctuation
@@ -149,14 +156,22 @@ def content_blocks(blocks: list[Block], least_share: float = 0.05) -> list[Block
         total[0] += 1
         total[1] += max(0, len(block.text) - 2 * block.linked)
         total[2] += sum(map(block.text.count, PUNCTUATION))
+    if not totals:
+        return []
     ratios = [(text / n) * (1 + marks / n) for n, text, marks in totals.values()]
     smooth = [(2 * r + sum(ratios[max(0, i - 1) : i]) + sum(ratios[i + 1 : i + 2])) / 4 if r else 0.0 for i, r in enumerate(ratios)]
-    containers: dict[tuple[str, ...], float] = {}
-    for path, ratio in zip(totals, smooth, strict=True):
-        containers[path[:-1]] = max(containers.get(path[:-1], 0.0), ratio * totals[path][0])
-    least = least_share * max(containers.values(), default=0.0)
-    chosen = {path for path, score in containers.items() if score >= least}
-    return [b for b in blocks if any(b.path[:n] in chosen for n in range(max(1, len(b.path))))]
+    scores = {path: ratio * totals[path][0] for path, ratio in zip(totals, smooth, strict=True)}
+    core = max(scores, key=scores.__getitem__)
+    ratio_of = dict(zip(totals, ratios, strict=True))
+    least = least_share * ratio_of[core]
+    dense = {path for path, ratio in ratio_of.items() if ratio >= least}
+    around = _region(core)
+    # A container around the core, such as the body, holds more than the text that lies in it directly.
+    regions = {around} | {r for r in map(_region, dense) if around[: len(r)] != r}
+    kept = [b.path in dense or any(b.path[: len(r)] == r for r in regions) for b in blocks]
+    for i in range(len(blocks) - 2, -1, -1):
+        kept[i] |= kept[i + 1] and blocks[i].path[-1:] in HEADINGS
+    return [b for b, keep in zip(blocks, kept, strict=True) if keep]
 
 
 def main_text(page: str | None) -> str:

@@ -13,6 +13,16 @@ def test_keeps_the_article_and_nothing_else():
     assert main_text(page) == "Café & bar\nFirst, with bold text. Next line.\nUnclosed second.\none item here\ntwo items here"
 
 
+SENTENCES = "Some words, and then more of them. " * 9
+
+
+def test_long_articles_keep_their_short_parts():
+    for n in (1, 5, 11, 200):
+        story = f"<div>{f'<p>{SENTENCES}</p>' * n}</div>"
+        page = f"<article><h1>Title words.</h1><section><p>By A</p></section>{story}<blockquote><p>So it is</p></blockquote></article>"
+        assert main_text(page).split("\n") == ["Title words.", "By A", *[SENTENCES.strip()] * n, "So it is"]
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<script>x") == ""
     assert main_text("just text &lt; more") == "just text < more"
