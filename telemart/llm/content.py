@@ -3,7 +3,8 @@
 A page is read as blocks (paragraphs, headings, list items, ...), each with the path of elements from the
 root to it. Elements that by their tag, role or name hold menus, adverts, forms, comments and the like are
 left out. For every path, the ratio of text length and punctuation to blocks is taken, and smoothed over
-neighbouring paths in page order. The container with the most of it is the core of the page. The core's whole article stays, as do other containers whose text is about
+neighbouring paths in page order. The container with the most of it is the core of the page; lying in an
+article counts in its favour. The core's whole article stays, as do other containers whose text is about
 as dense, however long the core is, and the headings that lead to them.
 """
 
@@ -146,10 +147,11 @@ def _region(path: tuple[str, ...]) -> tuple[str, ...]:
     return next((path[: i + 1] for i, tag in enumerate(path) if tag in ("article", "main")), path[:-1])
 
 
-def content_blocks(blocks: list[Block], least_share: float = 0.05) -> list[Block]:
-    """The blocks of the core's region and of all paths with at least ``least_share`` of the core's ratio."""
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+def content_blocks(blocks: list[Block], least_share: float = 0.05, article_bonus: float = 4.0) -> list[Block]:
+    """The blocks of the core's region and of all paths with at least ``least_share`` of the core's ratio.
+
+    In an article, the core's ratio counts ``article_bonus`` times.
+    """
     totals: dict[tuple[str, ...], list[float]] = {}  # by path: blocks, unlinked characters, punctuation
     for block in blocks:
         total = totals.setdefault(block.path, [0, 0, 0])
@@ -160,10 +162,11 @@ def content_blocks(blocks: list[Block], least_share: float = 0.05) -> list[Block
         return []
     ratios = [(text / n) * (1 + marks / n) for n, text, marks in totals.values()]
     smooth = [(2 * r + sum(ratios[max(0, i - 1) : i]) + sum(ratios[i + 1 : i + 2])) / 4 if r else 0.0 for i, r in enumerate(ratios)]
-    scores = {path: ratio * totals[path][0] for path, ratio in zip(totals, smooth, strict=True)}
+    bonus = {block.path: article_bonus if block.in_article else 1.0 for block in blocks}
+    scores = {path: ratio * totals[path][0] * bonus[path] for path, ratio in zip(totals, smooth, strict=True)}
     core = max(scores, key=scores.__getitem__)
     ratio_of = dict(zip(totals, ratios, strict=True))
-    least = least_share * ratio_of[core]
+    least = least_share * ratio_of[core] * bonus[core]
     dense = {path for path, ratio in ratio_of.items() if ratio >= least}
     around = _region(core)
     # A container around the core, such as the body, holds more than the text that lies in it directly.

@@ -23,6 +23,16 @@ def test_long_articles_keep_their_short_parts():
         assert main_text(page).split("\n") == ["Title words.", "By A", *[SENTENCES.strip()] * n, "So it is"]
 
 
+def test_text_outside_the_article_counts():
+    story = "\n".join([SENTENCES.strip()] * 6)
+    paragraphs = f"<p>{SENTENCES}</p>" * 6
+    teaser = "<article><h3>Next</h3><p>Read this too.</p></article>"
+    assert main_text(f"<body><div><h1>Title</h1>{paragraphs}</div>{teaser}</body>") == f"Title\n{story}"
+    assert main_text(f"<body>{teaser}<div><h1>Title</h1><div>{paragraphs}</div></div></body>") == f"Title\n{story}"
+    assert main_text(f"<body><h1>Title</h1><article>{paragraphs}</article><div>All rights reserved.</div></body>") == f"Title\n{story}"
+    assert main_text(f"<body><div><p>{SENTENCES}</p></div><article>{paragraphs}</article></body>") == f"{SENTENCES.strip()}\n{story}"
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<script>x") == ""
     assert main_text("just text &lt; more") == "just text < more"
