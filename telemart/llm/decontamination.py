@@ -4,7 +4,7 @@ Texts are compared by their lower-cased words joined by single spaces. An item o
 have e = n * ``max_error_rate`` edits (inserted, deleted or replaced characters). Cut into e + 1
 pieces, at least one piece is untouched, so an automaton over all pieces finds every candidate place.
 A count of shared three-character strings rules out most chance hits; the rest are measured with
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance. Short items may have no edits and must stand there as whole words.
 """
 
 from __future__ import annotations
@@ -54,10 +54,11 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class LeakFinder:
-    """Finds items, given as (item_id, normalized text), in texts."""
+    """Finds items, given as (item_id, normalized text), in texts; those under ``min_chars`` only as they are."""
 
-    def __init__(self, items: list[tuple[int, str]], max_error_rate: float):
-        self.items = [(key, text, int(len(text) * max_error_rate)) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], max_error_rate: float, min_chars: int = 0):
+        self.min_chars = min_chars
+        self.items = [(key, text, int(len(text) * max_error_rate) if len(text) >= min_chars else 0) for key, text in items]
         self.grams = [set(grams(text)) for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, errors) in enumerate(self.items):
@@ -91,6 +92,11 @@ class LeakFinder:
         best: dict[int, tuple[int, int]] = {}
         for i, first, last in self.candidates(text) if self.items else ():
             _, item, errors = self.items[i]
+            if len(item) < self.min_chars:  # without errors, every hit comes by itself
+                end = first + len(item)
+                if text[max(0, first - 1) : first] in ("", " ") and text[end : end + 1] in ("", " "):
+                    best.setdefault(i, (0, end))
+                continue
             start = max(0, first - errors)
             window = text[start : last + len(item) + errors]
             if len(self.grams[i].difference(grams(window))) > 3 * errors:
@@ -108,9 +114,9 @@ LEAK_TYPE = "array<struct<item_id: bigint, distance: int, passage: string>>"
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("passage", pa.string())]))
 
 
-def _scan(shared: Broadcast, max_error_rate: float) -> Callable:
+def _scan(shared: Broadcast, max_error_rate: float, min_chars: int) -> Callable:
     def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = LeakFinder(shared.value, max_error_rate)
+        finder = LeakFinder(shared.value, max_error_rate, min_chars)
         for texts in parts:
             yield pa.array([finder.leaks(t.as_py()) for t in texts], LEAKS)
 
@@ -120,8 +126,9 @@ def _scan(shared: Broadcast, max_error_rate: float) -> Callable:
 def leaks_of(text: Column, benchmark: DataFrame, max_error_rate: float = 0.1, min_chars: int = 40) -> Column:
     """An array of the benchmark items found in ``text``: item_id, distance and the passage.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items of fewer than ``min_chars`` characters, NULL
-    ones included, don't tell a leak from chance and are not searched for. A NULL text has no leaks.
+    ``benchmark`` has ``item_id`` and ``text``. Items of fewer than ``min_chars`` characters
+    are found only unchanged and as whole words. Single words that short, and NULL or empty items, don't
+    tell a leak from ordinary text and are not searched for. A NULL text has no leaks.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -130,10 +137,10 @@ def leaks_of(text: Column, benchmark: DataFrame, max_error_rate: float = 0.1, mi
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()  # bounded by CHARS_A_PASS
         known = [(row["item_id"], normalized(row["text"])) for row in part]
-        known = sorted({x for x in known if len(x[1]) >= min_chars}, key=lambda x: (x[0] is None, x))
+        known = sorted({x for x in known if len(x[1]) >= min_chars or " " in x[1]}, key=lambda x: (x[0] is None, x))
         shared = items.sparkSession.sparkContext.broadcast(known)
 
-        scan = F.arrow_udf(_scan(shared, max_error_rate), LEAK_TYPE).asNondeterministic()
+        scan = F.arrow_udf(_scan(shared, max_error_rate, min_chars), LEAK_TYPE).asNondeterministic()
         found.append(scan(text))
     return F.concat(*found)
 
