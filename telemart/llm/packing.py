@@ -10,7 +10,6 @@ a monotone queue gives in constant time.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -18,26 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-# How a byte-level BPE vocabulary splits text before merging; words are encoded one by one.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-# The same for texts below U+0250 with their letters, digits and spaces spelled out, which is faster.
-LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
-LATIN_WORDS = re.compile(
-    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
-    f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
-)
-NOT_LATIN = re.compile("[^\x00-ɏ]")
-# Byte-level vocabularies write visible Latin-1 characters as themselves and other bytes from U+0100 on.
-VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+from telemart.llm.pretokens import as_characters, words_of
+
 CACHED_WORDS = 400_000
 ID = np.dtype("<u4")
 
@@ -53,15 +38,14 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        tokens = self.tokenizer.model.tokenize(as_characters(word.encode()))
         self[word] = ids = np.array([token.id for token in tokens], ID).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-        words = WORDS if NOT_LATIN.search(text) else LATIN_WORDS
-        return b"".join(map(self.__getitem__, words.findall(text)))
+        return b"".join(map(self.__getitem__, words_of(text)))
 
     def sentence_ends(self) -> np.ndarray:
         """For each token id, whether a sentence or line ends after it."""

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemart.llm import (
-    content, decontamination, licences, packing, quality_rules, repeats, rule_ensemble, simhash, toxicity, warc,
+    byte_bpe, content, decontamination, licences, merkle, packing, quality_rules, repeats, rule_ensemble, simhash,
+    toxicity, vector_codes, warc,
 )
 from telemart.session import materialize
 
@@ -89,3 +90,36 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line of the documents that reads like a licence notice, with its family."""
     return licences.licence_notices(_table(spark, source_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ids = _table(spark, source_dir, "documents").select("doc_id", byte_bpe.token_ids(F.col("text")).alias("ids"))
+    return ids.withColumn("decoded", byte_bpe.decoded_bytes(F.col("ids"))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's code and error, with the error of its label and a digest of the codebooks."""
+    compressed = vector_codes.compress(_table(spark, source_dir, "embeddings"))
+    codes = vector_codes.with_label_errors(materialize(compressed.codes, "vector-codes"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(compressed.digest()).alias("codebooks_sha256"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether a copy with a third of the texts in lower case passes it."""
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    tampered = merkle.row_digest([*columns[:-1], merkle.lower_ascii(columns[-1])])
+    digests = _table(spark, source_dir, "documents").select(
+        "doc_id", "lang", merkle.row_digest(columns).alias("digest"), F.when(changed, tampered).alias("tampered")
+    )
+    proofs = merkle.manifest(materialize(digests, "merkle"), "lang", ["doc_id"])
+    found = merkle.folded(F.coalesce("leaf.tampered", "leaf.digest"), F.col("path"))
+    siblings = F.transform("path", lambda side: F.concat(side["left"], side["right"]))
+    return proofs.select(
+        "leaf.doc_id", F.col("leaf.digest").alias("leaf"), "subroot", "root", merkle.hashed(siblings).alias("proof_sha256"), found.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
