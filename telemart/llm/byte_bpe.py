@@ -11,10 +11,10 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from telemart.llm.pretokens import as_characters, words_of
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 64  # characters
 # Field numbers of the model format, and its codes for piece types and the kind of model.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
@@ -71,37 +71,37 @@ def serialized_model(tokens: list[bytes]) -> bytes:
     )
 
 
-class Codec(dict):
-    """Token ids of words, with those of frequent words remembered, and the bytes of token ids."""
+class Encoder(dict):
+    """Token ids of texts as 32-bit bytes, with the ids of frequent words remembered."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokens = read_ranks(path)
-        self.whole = {token: np.array([rank], np.int32) for rank, token in enumerate(self.tokens)}
-        self.model = SentencePieceProcessor(model_proto=serialized_model(self.tokens))
+        tokens = read_ranks(path)
+        self.whole = {token: rank for rank, token in enumerate(tokens)}
+        self.model = SentencePieceProcessor(model_proto=serialized_model(tokens))
 
-    def __missing__(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> bytes:
         data = word.encode()
-        ids = self.whole.get(data)  # a word of the vocabulary is one token, whatever its merges
-        if ids is None:
-            ids = np.array(self.model.encode(as_characters(data)), np.int32)
+        rank = self.whole.get(data)  # a word of the vocabulary is one token, whatever its merges
+        ids = array("i", self.model.encode(as_characters(data)) if rank is None else [rank]).tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[np.ndarray]:
-        """The ids of each word."""
-        return list(map(self.__getitem__, words_of(text)))
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, words_of(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
 
-@lru_cache(maxsize=2)
-def _codec(path: str) -> Codec:
-    return Codec(path)
+
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> list[bytes]:
+    return read_ranks(path)
 
 
 def _path(ranks: str | None) -> str:
@@ -118,12 +118,10 @@ def token_ids(text: Column, ranks: str | None = None) -> Column:
     path = _path(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec, words, sizes = _codec(path), [np.empty(0, np.int32)], [0]
-        for text in texts:
-            ids = codec.encode(text.as_py() or "")
-            words += ids
-            sizes.append(sum(map(len, ids)))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(words)))
+        encoder = _encoder(path)
+        ids = [encoder.encode(text.as_py() or "") for text in texts]
+        ends = pa.array([0, *accumulate(len(i) // 4 for i in ids)], pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))]))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -133,7 +131,7 @@ def decoded_bytes(ids: Column, ranks: str | None = None) -> Column:
     path = _path(ranks)
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(path)
-        return pa.array([None if not ids.is_valid else codec.decode(ids.values.to_pylist()) for ids in lists], pa.binary())
+        token = _tokens(path).__getitem__
+        return pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
 
     return F.arrow_udf(decode, "binary").asNondeterministic()(ids)

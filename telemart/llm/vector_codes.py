@@ -32,7 +32,7 @@ class CodePolicy:
     entries: int = 256
     rounds: int = 4
     scale: int = 1024
-    members_per_owner: int = 1000
+    members_per_owner: int = 200
 
 
 @dataclass

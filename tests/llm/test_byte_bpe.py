@@ -25,11 +25,11 @@ def reference():
 
 @pytest.fixture(scope="module")
 def codec():
-    return B.Codec(PATH)
+    return B.Encoder(PATH)
 
 
 def ids_of(codec, text):
-    return [int(i) for ids in codec.encode(text) for i in ids]
+    return memoryview(codec.encode(text)).cast("i").tolist()
 
 
 def test_every_code_point_is_encoded_alike(codec, reference):
@@ -40,17 +40,17 @@ def test_every_code_point_is_encoded_alike(codec, reference):
 
 
 def test_random_words_are_encoded_alike_and_decode_to_themselves(codec, reference):
-    rng = random.Random(1)
+    rng, tokens = random.Random(1), B.read_ranks(PATH)
     letters = "aeiourstnlm" * 4 + "bcdfgzßéñ漢😀'0123456789 \n\t.,-<|>"
     for _ in range(4000):
         text = "".join(rng.choices(letters, k=rng.randint(0, 40)))
         ids = ids_of(codec, text)
         assert ids == reference.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+        assert b"".join(map(tokens.__getitem__, ids)) == text.encode()
 
 
 def test_every_token_of_the_vocabulary_is_encoded_as_itself_or_as_the_reference_does(codec, reference):
-    for token in codec.tokens:
+    for token in B.read_ranks(PATH):
         try:
             text = token.decode()
         except UnicodeDecodeError:
