@@ -2,7 +2,7 @@
 
 The folder holds one Parquet table per input: ``localities`` (municipality feed),
 ``archive_members`` (archive listings), ``mobile_lines`` and ``broadband_lines`` (CSV
-members, one row per line). Jobs that need a warehouse build one under the session's
+members, one row per line); raw downloads lie in ``source_files``. Jobs that need a warehouse build one under the session's
 shared checkpoint folder (``spark.checkpoint.dir``). The reports share one warehouse per
 source folder and Spark application: the monthly refresh runs once and every report
 reads its tables. Load variants (summed, NULL-safe, reruns, resumes, batches, backfills)
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemart import presets
+from telemart.plans import deliveries as V
 from telemart.plans import diagnostics as D
 from telemart.plans import panels as P
 from telemart.plans import reports as R
@@ -38,6 +39,7 @@ from telemart.plans.staging import (
     service_layouts,
 )
 from telemart.session import folder_state, scratch_path
+from telemart.sources.archives import land_archives
 from telemart.sources.feed import flatten_feed
 from telemart.sources.manifest import member_manifest as _member_manifest
 
@@ -559,3 +561,61 @@ def municipality_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollout_5g(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many municipalities of each state 5G has reached, month by month."""
     return P.rollout_5g(_wh(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- deliveries of raw files
+
+_DELIVERED: dict[tuple, tuple[W.Warehouse, list[V.Delivery]]] = {}
+
+
+def delivered_warehouse(spark: SparkSession, source_dir: str) -> tuple[W.Warehouse, list[V.Delivery]]:
+    """A warehouse that all deliveries in ``source_files`` were loaded into, in order (built once per app)."""
+    state = folder_state(spark, f"{source_dir.rstrip('/')}/source_files.parquet")
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), state)
+    with _LOCK:
+        if key not in _DELIVERED:
+            wh = _fresh(spark, "deliveries")
+            _DELIVERED[key] = wh, V.load_deliveries(spark, read_table(spark, source_dir, "source_files"), wh)
+        return _DELIVERED[key]
+
+
+def member_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of every member of the raw archives, and which members and archives can't be read."""
+    files = read_table(spark, source_dir, "source_files")
+    return land_archives(files, scratch_path(spark, "landed")).drop("modified")
+
+
+def load_feed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The municipality dimension after loading the feeds of all deliveries, in order."""
+    files = read_table(spark, source_dir, "source_files")
+    wh = _fresh(spark, "feeds")
+    for row in files.select("delivered").distinct().orderBy("delivered").collect():  # one a month
+        V.load_feeds(spark, files.where(F.col("delivered").eqNullSafe(F.lit(row.delivered))), wh)
+    return wh.table(W.DIM_MUNICIPIOS)
+
+
+def delivery_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both fact tables after loading every delivery of raw files into one warehouse."""
+    wh, _ = delivered_warehouse(spark, source_dir)
+    columns = [
+        "tabela", "ano", "mes", "data_referencia", "id_operadora", "cod_ibge", "velocidade_contratada", "tecnologia", "acessos_total",
+        "acessos_prepago", "acessos_pospago", "acessos_2g", "acessos_3g", "acessos_4g", "acessos_5g", "acessos_fibra", "acessos_cabo",
+        "acessos_xdsl", "acessos_radio", "acessos_satelite", "fonte_arquivo",
+    ]
+    mobile, broadband = (wh.table(name).withColumn("tabela", F.lit(name)) for name in (W.FATO_MOVEL, W.FATO_BANDA_LARGA))
+    return mobile.unionByName(broadband, allowMissingColumns=True).select(columns)
+
+
+def etl_log_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit rows of every delivery's loads, with run numbers and id ranges."""
+    return V.log_history(delivered_warehouse(spark, source_dir)[0])
+
+
+def fact_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored facts that a later delivery restates."""
+    return V.fact_revisions(*delivered_warehouse(spark, source_dir))
+
+
+def municipality_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed from each municipality feed to the next."""
+    return V.municipality_changes(read_table(spark, source_dir, "source_files"))

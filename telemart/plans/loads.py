@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +72,16 @@ class LoadOutcome:
     staging_path: str | None = None
     first_id: int | None = None
     last_id: int | None = None
+    batch_id: int | None = None  # of the micro-batch, in a stream
 
 
 def _new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _status(rejected: int) -> str:
+def _status(rejected: int, problem: str | None = None) -> str:
+    if problem:
+        return W.STATUS_ERROR
     return W.STATUS_OK if rejected == 0 else W.STATUS_PARTIAL
 
 
@@ -115,16 +120,16 @@ def _quarantine(wh: W.Warehouse, rejected: DataFrame, table: str, run_id: str) -
 
 def _append_with_ids(
     wh: W.Warehouse, rows: DataFrame, table: str, run_id: str, sort_by: Iterable[str] = ()
-) -> tuple[int, int, int]:
-    """Append rows with unique surrogate ids; return (rows written, first id, last id).
+) -> tuple[int, int | None, int | None]:
+    """Append rows with unique surrogate ids; return (rows written, first id, last id), ids NULL without rows.
 
     Ids are ``next_id + monotonically_increasing_id()``, assigned in the writing stage:
-    unique, not dense. The last id used is recorded in the id-sequence table.
+    unique, not dense. The range used is recorded in the id-sequence table.
     """
     start = wh.next_id(table)
     wh.reserve_ids(table, run_id)
     obs = Observation(f"append_{table}_{run_id}")
-    metrics = {"inserted": F.count(F.lit(1)), "last_id": F.max("id")}
+    metrics = {"inserted": F.count(F.lit(1)), "first_id": F.min("id"), "last_id": F.max("id")}
     wh.append(rows, table, tuple(sort_by), id_start=start,
               observe=lambda d: d.observe(obs, *[m.alias(k) for k, m in metrics.items()]))
     try:
@@ -135,9 +140,9 @@ def _append_with_ids(
         row = wh.table(table).where(F.col("id") >= start).agg(*[m.alias(k) for k, m in metrics.items()]).first()
         counts = {k: row[k] for k in metrics}
     inserted = int(counts.get("inserted") or 0)
-    last = int(counts["last_id"]) if inserted else start - 1
-    wh.record_last_id(table, last, run_id)
-    return inserted, start, last
+    first, last = (int(counts["first_id"]), int(counts["last_id"])) if inserted else (None, None)
+    wh.record_ids(table, first, start - 1 if last is None else last, run_id)
+    return inserted, first, last
 
 
 @contextmanager
@@ -150,10 +155,10 @@ def _failure_logged(wh: W.Warehouse, table: str, run_id: str, source: str | None
         raise
 
 
-def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body) -> LoadOutcome:
+def _audited(wh: W.Warehouse, table: str, source: str, run_id: str, body, problem: str | None = None) -> LoadOutcome:
     with _failure_logged(wh, table, run_id, source):
         outcome = body()
-    wh.log(table, source, outcome.status, outcome.inserted, outcome.skipped, outcome.rejected, run_id=run_id)
+    wh.log(table, source, outcome.status, outcome.inserted, outcome.skipped, outcome.rejected, message=problem, run_id=run_id)
     return outcome
 
 
@@ -214,17 +219,20 @@ def load_municipalities(
     wh: W.Warehouse,
     source: str = "localities",
     capitals: Iterable[int] = presets.CAPITAL_CODES,
+    order_by: Sequence[str] = (),
+    problem: str | None = None,
 ) -> LoadOutcome:
     """Load feed entries with a resolved state into ``dim_municipios``; new codes only.
 
     Rejected (quarantined with reasons): names over 100 characters, a state not among the
     seeded ones (exact, case-sensitive), a code outside 32-bit range. Repeats of a stored
-    code are skipped.
+    code are skipped. Among several valid entries of a code, the first by the feed's ``order_by`` columns
+    is stored. A ``problem`` with the source makes the audit row an error that says so.
     """
     run_id = _new_run_id()
 
     def body() -> LoadOutcome:
-        cands = flatten_feed(feed, capitals).drop("path", "conflict")
+        cands = flatten_feed(feed, capitals, keep=order_by).drop("path", "conflict")
         cands = foreign_key_check(cands, wh.table(W.DIM_ESTADOS), "sigla_uf", "uf_known", seed=True)
         checked = validate_rows(cands, {
             "nome_municipio_length": F.length("nome_municipio") > presets.MAX_MUNICIPALITY_NAME,
@@ -236,7 +244,7 @@ def load_municipalities(
         counts = {k: row[k] or 0 for k in ("offered", "rejected")}
         valid, rejected = split_valid(staged)
         _quarantine(wh, rejected, W.QUARANTINE_MUNICIPIOS, run_id)
-        firsts = first_row_per_key(valid, ["cod_ibge"], ["nome_municipio", "sigla_uf", "capital"])
+        firsts = first_row_per_key(valid, ["cod_ibge"], [*order_by, "nome_municipio", "sigla_uf", "capital"])
         new = exclude_existing_keys(firsts, wh.table(W.DIM_MUNICIPIOS), ["cod_ibge"])
         before = wh.table(W.DIM_MUNICIPIOS).count()
         observed = _write_observed(
@@ -245,9 +253,9 @@ def load_municipalities(
         inserted = observed["inserted"] if observed else wh.table(W.DIM_MUNICIPIOS).count() - before
         offered, rej = int(counts["offered"]), int(counts["rejected"])
         return LoadOutcome(W.DIM_MUNICIPIOS, source, run_id, offered, int(inserted),
-                           offered - rej - int(inserted), rej, _status(rej), wh.staging_path(W.DIM_MUNICIPIOS, run_id))
+                           offered - rej - int(inserted), rej, _status(rej, problem), wh.staging_path(W.DIM_MUNICIPIOS, run_id))
 
-    return _audited(wh, W.DIM_MUNICIPIOS, source, run_id, body)
+    return _audited(wh, W.DIM_MUNICIPIOS, source, run_id, body, problem)
 
 
 # --------------------------------------------------------------------------- mobile
@@ -267,12 +275,17 @@ def _month_invalid(m) -> Column:
     return ~m["mes"].between(1, 12) | ~in_int32(m["acessos_total"])
 
 
+def _out_of_range(counts: Iterable[str]) -> Column:
+    """Whether any of the counts exceeds 32 bits; NULLs don't."""
+    return reduce(or_, (F.coalesce(~in_int32(name), F.lit(False)) for name in counts))
+
+
 def _mobile_stage_metrics() -> dict:
     """Candidate (month) and rejected counts, aggregated over staged lines."""
     return {
         "offered": F.sum(F.size("months")),
         "rejected": F.sum(
-            F.when(~F.col("cod_known"), F.size("months")).otherwise(F.size(F.filter("months", _month_invalid)))
+            F.when(~F.col("cod_known") | _out_of_range(f"_own_{name}" for name in MOBILE_BUCKETS), F.size("months")).otherwise(F.size(F.filter("months", _month_invalid)))
         ),
     }
 
@@ -283,7 +296,7 @@ def mobile_journal_rows(staged_lines: DataFrame) -> DataFrame:
     return validate_rows(rows, {
         "mes_range": ~F.col("mes").between(1, 12),
         "cod_ibge_unknown": ~F.col("cod_known"),
-        "acessos_range": ~in_int32("acessos_total"),
+        "acessos_range": _out_of_range(("acessos_total", *MOBILE_BUCKETS)),
     }).drop("cod_known")
 
 
@@ -293,6 +306,13 @@ def read_journal(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
     return mobile_journal_rows(staged) if outcome.table == W.FATO_MOVEL else staged
 
 
+def offered_rows(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
+    """What a load would have stored in an empty fact table: the first valid row of each key of its journal."""
+    valid, _ = split_valid(read_journal(wh, outcome))
+    order = MOBILE_ORDER if outcome.table == W.FATO_MOVEL else BROADBAND_ORDER
+    return first_row_per_key(valid, list(W.FACT_KEYS[outcome.table]), list(order))
+
+
 def _sum_per_key(valid: DataFrame, keys: list[str]) -> DataFrame:
     """Sum valid rows per key (bucket sums stay NULL when all NULL). ``reasons`` names what is wrong with
     the sums, if anything. The source member is that of the key's first row."""
@@ -303,10 +323,7 @@ def _sum_per_key(valid: DataFrame, keys: list[str]) -> DataFrame:
         *[exact_sum(m).alias(m) for m in measures],
         F.min_by(F.struct("member", *MOBILE_ORDER), order).alias("first"),
     ).select(*keys, "ano", "mes", *measures, "first.*")
-    out_of_range = F.lit(False)
-    for m in measures:
-        out_of_range = out_of_range | F.coalesce(~in_int32(m), F.lit(False))
-    return validate_rows(sums, {"acessos_range": out_of_range})
+    return validate_rows(sums, {"acessos_range": _out_of_range(measures)})
 
 
 def load_mobile(
@@ -315,13 +332,16 @@ def load_mobile(
     wh: W.Warehouse,
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     on_duplicate: str = "first",
+    source: str | None = None,
+    problem: str | None = None,
 ) -> LoadOutcome:
     """Load mobile members into ``fato_movel``, one row per (month, operator, municipality).
 
     ``on_duplicate='first'`` stores the first valid row of a key in staged order
     (archive, member, line, month column) and skips the rest; ``'sum'`` stores the sums
     of all valid rows of a key (a key whose sums leave 32-bit range is rejected whole).
-    Keys already stored are skipped in both modes.
+    Keys already stored are skipped in both modes. ``source`` names the load in the audit table, by
+    default the first archive; a ``problem`` with the source makes the audit row an error that says so.
     """
     if on_duplicate not in ("first", "sum"):
         raise ValueError("on_duplicate must be 'first' or 'sum'")
@@ -329,7 +349,7 @@ def load_mobile(
     keys = list(W.FACT_KEYS[W.FATO_MOVEL])
     with _failure_logged(wh, W.FATO_MOVEL, run_id):
         layouts = service_layouts(lines, presets.MOBILE, years, with_stats=False)
-        source = _first_archive(layouts)
+        source = source or _first_archive(layouts)
 
     def body() -> LoadOutcome:
         staged = _stage(wh, W.FATO_MOVEL, run_id, mobile_candidates(lines, wh, years, layouts))
@@ -361,9 +381,9 @@ def load_mobile(
         )
         skipped = offered - rejected_n - inserted
         return LoadOutcome(W.FATO_MOVEL, source, run_id, offered, inserted, skipped, rejected_n,
-                           _status(rejected_n), wh.staging_path(W.FATO_MOVEL, run_id), first_id, last_id)
+                           _status(rejected_n, problem), wh.staging_path(W.FATO_MOVEL, run_id), first_id, last_id)
 
-    return _audited(wh, W.FATO_MOVEL, source, run_id, body)
+    return _audited(wh, W.FATO_MOVEL, source, run_id, body, problem)
 
 
 # --------------------------------------------------------------------------- broadband
@@ -393,15 +413,12 @@ def broadband_candidates(
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
     grains = grains.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
     grains = foreign_key_check(grains, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
-    sums_out = F.lit(False)
-    for m in BROADBAND_MEASURES:
-        sums_out = sums_out | F.coalesce(~in_int32(m), F.lit(False))
     return validate_rows(grains, {
         "mes_range": ~F.col("mes").between(1, 12),
         "cod_ibge_unknown": ~F.col("cod_known"),
         "velocidade_length": F.length("velocidade_contratada") > presets.MAX_SPEED_LABEL,
         "tecnologia_length": F.length("tecnologia") > presets.MAX_TECHNOLOGY_LABEL,
-        "acessos_range": sums_out,
+        "acessos_range": _out_of_range(BROADBAND_MEASURES),
     }).drop("cod_known")
 
 
@@ -411,6 +428,8 @@ def load_broadband(
     wh: W.Warehouse,
     years: tuple[int, int] = presets.DEFAULT_YEARS,
     null_safe: bool = False,
+    source: str | None = None,
+    problem: str | None = None,
 ) -> LoadOutcome:
     """Load broadband members into ``fato_banda_larga``.
 
@@ -418,13 +437,13 @@ def load_broadband(
     order) a key already stored by an earlier member or load is skipped. With
     ``null_safe=False`` a key with a NULL speed or technology never conflicts, so such
     rows are stored again by every member and rerun; ``null_safe=True`` stores each key
-    once.
+    once. ``source`` and ``problem`` as in ``load_mobile``.
     """
     run_id = _new_run_id()
     keys = list(W.FACT_KEYS[W.FATO_BANDA_LARGA])
     with _failure_logged(wh, W.FATO_BANDA_LARGA, run_id):
         layouts = service_layouts(lines, presets.BROADBAND, years, with_stats=False)
-        source = _first_archive(layouts)
+        source = source or _first_archive(layouts)
 
     def body() -> LoadOutcome:
         staged = _stage(wh, W.FATO_BANDA_LARGA, run_id, broadband_candidates(lines, wh, years, layouts))
@@ -443,6 +462,6 @@ def load_broadband(
         )
         offered, rej = int(counts["offered"]), int(counts["rejected"])
         return LoadOutcome(W.FATO_BANDA_LARGA, source, run_id, offered, inserted, offered - rej - inserted,
-                           rej, _status(rej), wh.staging_path(W.FATO_BANDA_LARGA, run_id), first_id, last_id)
+                           rej, _status(rej, problem), wh.staging_path(W.FATO_BANDA_LARGA, run_id), first_id, last_id)
 
-    return _audited(wh, W.FATO_BANDA_LARGA, source, run_id, body)
+    return _audited(wh, W.FATO_BANDA_LARGA, source, run_id, body, problem)

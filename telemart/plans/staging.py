@@ -21,12 +21,14 @@ from telemart.session import materialize as materialize_df
 from telemart.sources.lines import member_layouts, parsed_lines, pick
 from telemart.sources.manifest import read_flag
 
-ALIASES = {presets.MOBILE: presets.MOBILE_ALIASES, presets.BROADBAND: presets.BROADBAND_ALIASES}
-
 LINE_KEY = ("archive", "member_idx", "line_no")
 
 MOBILE_BUCKETS = tuple(presets.BILLING_RULES) + tuple(presets.GENERATION_RULES)
 MEDIUM_BUCKETS = tuple(presets.MEDIUM_RULES)
+# A mobile member may also have a column of its own for a bucket, named like it.
+MOBILE_COLUMNS = presets.MOBILE_ALIASES | {name: (name,) for name in MOBILE_BUCKETS}
+
+ALIASES = {presets.MOBILE: MOBILE_COLUMNS, presets.BROADBAND: presets.BROADBAND_ALIASES}
 
 MOBILE_STAGED_COLUMNS = (
     "archive", "member_idx", "line_no", "period_pos", "ano", "mes", "cod_ibge", "operator",
@@ -87,12 +89,13 @@ def mobile_staged_lines(
     journal several times smaller than the exploded rows; ``explode_months`` turns it into
     ``mobile_staged_rows``. Lines without a code, or without any in-window month, are
     dropped. Year is lenient (NULL -> window start), month and code exact, count lenient
-    (NULL -> 0). With ``keep_markers`` a line with more fields than its header is kept
+    (NULL -> 0). ``_acessos_*`` says whether the line's label names a bucket; ``_own_acessos_*`` holds the bucket's own cell where
+    it doesn't. With ``keep_markers`` a line with more fields than its header is kept
     (``excess`` true) whatever it holds, so a load can drop its whole member without a
     separate pass over the lines.
     """
     start, end = years
-    aliases = presets.MOBILE_ALIASES
+    aliases = MOBILE_COLUMNS
     layouts = layouts if layouts is not None else service_layouts(lines, presets.MOBILE, years)
     slot_type = "array<struct<idx:int,ano:int,mes:bigint>>"
     in_window = F.filter(
@@ -126,12 +129,16 @@ def mobile_staged_lines(
         for label, rules in ((cobranca, presets.BILLING_RULES), (geracao, presets.GENERATION_RULES))
         for name, tokens in rules.items()
     }
+    own = {  # counts from bucket columns, where no label says which bucket a row belongs to
+        f"_own{name}": F.when(~flag & F.col(f"has_{name.removeprefix('_')}"), lenient_int(_pick(name.removeprefix("_"), aliases)))
+        for name, flag in flags.items()
+    }
     per_line = rows.select(
         "archive", "member_idx", "line_no", "member",
         exact_int(_pick("cod_ibge", aliases)).alias("cod_ibge"),
         _pick("empresa", aliases).alias("empresa"),
         geracao.alias("geracao"), cobranca.alias("cobranca"),
-        *[v.alias(k) for k, v in flags.items()],
+        *[v.alias(k) for k, v in (flags | own).items()],
         cells.cast(MONTHS_TYPE).alias("months"),
         "excess",
     )
@@ -146,15 +153,15 @@ MONTHS_TYPE = "array<struct<period_pos:int,ano:int,mes:bigint,acessos_total:bigi
 
 def explode_months(staged_lines: DataFrame) -> DataFrame:
     """One row per line and month of ``mobile_staged_lines`` output, with buckets filled:
-    a bucket gets the count when its generation / billing label matched, else NULL.
-    Other columns of the input are kept."""
+    a bucket gets the count when its generation / billing label matched, else the member's own
+    cell for that bucket, else NULL. Other columns of the input are kept."""
     month = F.col("_month")
-    rest = [c for c in staged_lines.columns if c != "months" and not c.startswith("_acessos_")]
+    rest = [c for c in staged_lines.columns if c != "months" and not c.startswith(("_acessos_", "_own_"))]
     exploded = staged_lines.withColumn("_month", F.explode("months")).select(
         *rest,
         month["period_pos"].alias("period_pos"), month["ano"].alias("ano"), month["mes"].alias("mes"),
         month["acessos_total"].alias("acessos_total"),
-        *[F.when(F.col(f"_{name}"), month["acessos_total"]).cast("long").alias(name) for name in MOBILE_BUCKETS],
+        *[F.when(F.col(f"_{name}"), month["acessos_total"]).otherwise(F.col(f"_own_{name}")).cast("long").alias(name) for name in MOBILE_BUCKETS],
     )
     return exploded
 
@@ -168,7 +175,7 @@ def mobile_staged_rows(
     """Typed monthly mobile rows of the read, well-formed members that have a code column.
 
     Rows outside the window or without code or month are dropped. Buckets get the count
-    when the generation / billing label matches, else NULL. With ``keep_raw`` the raw
+    when the generation / billing label matches, else the member's own cell for them, else NULL. With ``keep_raw`` the raw
     company, generation and billing cells are kept as well.
     """
     typed = explode_months(mobile_staged_lines(lines, years, layouts))

@@ -30,6 +30,7 @@ QUARANTINE_MOVEL = "quarentena_movel"
 QUARANTINE_BANDA_LARGA = "quarentena_banda_larga"
 MEMBER_FAILURES = "falhas_membros"
 ID_SEQUENCES = "sequencias_id"
+REFRESHES = "execucoes"
 
 _FACT_HEAD = (
     "id long, ano short, mes short, data_referencia date, id_operadora short, cod_ibge int, "
@@ -75,7 +76,8 @@ SCHEMAS: dict[str, str] = {
         "archive string, member_idx int, member string, service string, reason string, "
         "run_id string, registrado_em timestamp"
     ),
-    ID_SEQUENCES: "tabela string, last_id long, run_id string",
+    ID_SEQUENCES: "tabela string, first_id long, last_id long, run_id string",
+    REFRESHES: "execucao long, entregue date, tabela string, run_id string",
 }
 
 PARTITIONS = {FATO_MOVEL: ["data_referencia"], FATO_BANDA_LARGA: ["data_referencia"]}
@@ -190,11 +192,12 @@ class Warehouse:
         return 1 if last is None else int(last) + 1
 
     def reserve_ids(self, table: str, run_id: str) -> None:
-        row = [(table, None, run_id)]
+        row = [(table, None, None, run_id)]
         self.append(self.spark.createDataFrame(row, schema_of(ID_SEQUENCES)), ID_SEQUENCES)
 
-    def record_last_id(self, table: str, last_id: int, run_id: str) -> None:
-        row = [(table, int(last_id), run_id)]
+    def record_ids(self, table: str, first_id: int | None, last_id: int, run_id: str) -> None:
+        """Record the ids a load gave out (``first_id`` NULL if none), so that the next ones come after ``last_id``."""
+        row = [(table, first_id, int(last_id), run_id)]
         self.append(self.spark.createDataFrame(row, schema_of(ID_SEQUENCES)), ID_SEQUENCES)
 
     def log(
@@ -215,7 +218,7 @@ class Warehouse:
             "executado_em", F.current_timestamp()
         )
         self.append(df, ETL_LOG)
-        self.record_last_id(ETL_LOG, log_id, run_id or uuid.uuid4().hex)
+        self.record_ids(ETL_LOG, log_id, log_id, run_id or uuid.uuid4().hex)
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:

@@ -45,6 +45,34 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# The same two paths in a document as the service sends it, from the object of a municipality.
+SENT_PATHS = ("$.microrregiao.mesorregiao.UF.sigla", "$['regiao-imediata']['regiao-intermediaria'].UF.sigla")
+
+
+def read_feeds(files: DataFrame) -> DataFrame:
+    """``file, delivered, objects`` of the files ending in '.json', as the service sends them.
+
+    ``objects`` holds the municipalities in the shape of ``FEED_SCHEMA``, as far as the loads use it. It is NULL
+    if a file is not UTF-8, no JSON, or no array of objects with an ``id``. What is wrong in one object
+    makes only its own values NULL; objects without a numeric ``id`` are left out.
+    """
+    text = F.col("content").cast("string")
+    sent = F.try_parse_json(F.regexp_replace(F.when(F.is_valid_utf8(text), text), "^\ufeff", ""))
+    first, second = (lambda o, path=path: F.try_variant_get(o, path, "string") for path in SENT_PATHS)
+    objects = F.transform(F.col("sent"), lambda o: F.struct(
+        F.try_variant_get(o, "$.id", "bigint").alias("id"), F.try_variant_get(o, "$.nome", "string").alias("nome"),
+        F.struct(F.struct(F.struct(first(o).alias("sigla")).alias("uf")).alias("mesorregiao")).alias("microrregiao"),
+        F.struct(F.struct(F.struct(second(o).alias("sigla")).alias("uf")).alias("regiao_intermediaria")).alias("regiao_imediata"),
+    ))
+    found = F.filter(objects, lambda o: o["id"].isNotNull())
+    read = files.where(F.col("file").endswith(".json")).select(
+        "file", "delivered", F.try_variant_get(sent, "$", "array<variant>").alias("sent")
+    )
+    return read.withColumn("found", found).select(
+        "file", "delivered", F.when((F.size("found") > 0) | (F.size("sent") == 0), F.col("found")).alias("objects")
+    )
+
+
 def struct_path(path: Sequence[str]) -> Column:
     """A nested field; NULL when any struct on the way is NULL."""
     col = F.col(path[0])
@@ -63,13 +91,14 @@ def flatten_feed(
     capitals: Iterable[int] = presets.CAPITAL_CODES,
     paths: Sequence[Sequence[str]] = (FIRST_PATH, SECOND_PATH),
     keep_unresolved: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten feed objects to ``cod_ibge, nome_municipio, sigla_uf, capital``.
 
     The state comes from the first path with a non-NULL value (kept verbatim). Entries
     with no state are dropped unless ``keep_unresolved``. Repeated objects stay repeated;
     also adds ``path`` ('first', 'second', ..., 'none') and ``conflict`` (two paths give
-    different non-NULL states).
+    different non-NULL states). Columns named in ``keep`` are kept.
     """
     names = ["first", "second", "third", "fourth"]
     values = [struct_path(p) for p in paths]
@@ -87,5 +116,6 @@ def flatten_feed(
         membership_flag(F.col("id"), capitals).alias("capital"),
         which.otherwise(F.lit("none")).alias("path"),
         conflict.alias("conflict"),
+        *keep,
     )
     return out if keep_unresolved else out.where(F.col("sigla_uf").isNotNull())

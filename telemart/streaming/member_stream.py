@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemart import presets
 from telemart.operators.joins import bounded_broadcast
 from telemart.plans import warehouse as W
-from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile
+from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, offered_rows
 from telemart.session import path_exists
 
 LINE_SCHEMA = "archive string, member_idx int, member string, line_no bigint, line string"
@@ -98,6 +98,7 @@ class MemberStream:
             outcome = load_mobile(self.spark, lines, self.wh, self.years)
         else:
             outcome = load_broadband(self.spark, lines, self.wh, self.years, null_safe=True)
+        outcome.batch_id = batch_id
         if self.on_loaded is not None:
             self.on_loaded(outcome)
         complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.loaded)
@@ -128,17 +129,31 @@ def start_member_stream(
     return writer.start()
 
 
+def _log_path(result_path: str) -> str:
+    return f"{result_path.rstrip('/')}_months"
+
+
+def recomputed_months(spark: SparkSession, result_path: str) -> DataFrame:
+    """``archive, member_idx, data_referencia, inserted, batch_id``: months of the market-share table that a member's new facts changed."""
+    schema = "archive string, member_idx int, data_referencia date, inserted long, batch_id long"
+    path = _log_path(result_path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def refresh_market_share(wh: W.Warehouse, result_path: str) -> Callable[[LoadOutcome], None]:
     """A callback that keeps a market-share result table current after each mobile load.
 
     Only the months of facts stored since the last refresh are recomputed and replaced (dynamic
     partition overwrite of the month-partitioned result). The last fact id that the result reflects is
-    kept beside it, so a refresh lost between a load and its end is made up by the next call, even
-    if that call's own load adds nothing.
+    kept beside it, so a refresh lost between a load and its end is made up when the micro-batch is
+    replayed, even though the replay adds no facts.
+
+    ``recomputed_months`` tells which member made the callback recompute which month.
     """
     from telemart.plans.reports import market_share
 
     spark, seen_path = wh.spark, f"{result_path.rstrip('/')}_seen"
+    keys = list(W.FACT_KEYS[W.FATO_MOVEL])
 
     def refresh(outcome: LoadOutcome) -> None:
         seen = -1
@@ -152,6 +167,11 @@ def refresh_market_share(wh: W.Warehouse, result_path: str) -> Callable[[LoadOut
         months = facts.join(bounded_broadcast(new.select("data_referencia").distinct()), "data_referencia", "left_semi")
         (market_share(wh, facts=months).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("data_referencia").parquet(result_path))
+        # The journal says which member each stored row came from. A replay finds the same rows and replaces its own partition.
+        inserted = offered_rows(wh, outcome).join(new.select(keys), keys, "left_semi")
+        (inserted.groupBy("archive", "member_idx", "data_referencia").agg(F.count("*").alias("inserted"))
+         .withColumn("batch_id", F.lit(outcome.batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(_log_path(result_path)))
         spark.createDataFrame([(last,)], "last_id long").write.mode("append").parquet(seen_path)
 
     return refresh

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 
 from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.plans.staging import service_layouts
-from telemart.sources.archives import extract_member_lines, list_archive_members
+from telemart.sources.archives import archive_files, extract_members, land_archives, member_lines
 from telemart.sources.feed import flatten_feed
 from telemart.sources.lines import member_cells
 from telemart.sources.manifest import member_manifest
@@ -98,25 +99,59 @@ def test_archive_extraction_round_trip(spark, scratch):
         z.writestr("Vazio.csv", "")
         # Deliberately invalid UTF-8, made up for the test.
         z.writestr("Quebrado_2024.csv", b"Ano;Mes\n2024;\xff\n")
-    listing = list_archive_members(spark, [path])
-    got = sorted((r.member_idx, r.member, r.size_bytes) for r in listing.collect())
+    with open(f"{scratch}/broken.zip", "wb") as broken:
+        broken.write(b"PK no archive")
+    extracted = land_archives(archive_files(spark, f"{scratch}/*.zip"), f"{scratch}/landed")
+    members = spark.read.parquet(f"{scratch}/landed/archive_members.parquet")
+    got = sorted((r.member_idx, r.member, r.size_bytes) for r in members.collect())
     assert got == [(0, "Leia-me.txt", 12), (1, "Dados_2024.csv", len(good.encode())), (2, "Vazio.csv", 0),
                    (3, "Quebrado_2024.csv", 15)]
-    lines = extract_member_lines(listing).orderBy("member_idx", "line_no").collect()
     by_member = {}
-    for r in lines:
-        by_member.setdefault(r.member, []).append((r.line_no, r.line))
-    assert by_member["Dados_2024.csv"] == [(0, "\ufeffAno;Mes;Empresa\r"), (1, "2024;1;Claro"), (2, '2024;2;"Rede; Sul"')]
-    assert "Vazio.csv" not in by_member
-    assert [n for n, _ in by_member["Quebrado_2024.csv"]] == [-1, 0]
+    for r in extracted.orderBy("member_idx", "line_no").collect():
+        by_member.setdefault(r.member, []).append((r.status, r.line_no, r.line))
+    assert by_member["Dados_2024.csv"] == [
+        ("ok", 0, "\ufeffAno;Mes;Empresa\r"), ("ok", 1, "2024;1;Claro"), ("ok", 2, '2024;2;"Rede; Sul"'),
+    ]
+    assert by_member["Vazio.csv"] == [("empty", None, None)]
+    assert by_member["Quebrado_2024.csv"] == [("decode_error", None, None)]
+    assert by_member[None] == [("unreadable", None, None)]
     # Bytes of the lines plus one newline each add up to the listed size.
-    total = sum(len(t.encode()) + 1 for _, t in by_member["Dados_2024.csv"])
+    total = sum(len(t.encode()) + 1 for _, _, t in by_member["Dados_2024.csv"])
     assert total == len(good.encode())
-    lines_df = extract_member_lines(listing)
-    lay = {r.member: r.failure for r in service_layouts(lines_df, presets.BROADBAND, materialize=False).collect()}
+    lines = spark.read.parquet(f"{scratch}/landed/broadband_lines.parquet")
+    lay = {r.member: r.failure for r in service_layouts(lines, presets.BROADBAND, materialize=False).collect()}
     assert lay["Quebrado_2024.csv"] == "decode_error"
 
 
+def archive_of(members) -> bytes:
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, content in members:
+            z.writestr(name, content)
+    return data.getvalue()
+
+
+def test_extracted_lines_give_back_each_text(spark):
+    texts = {"a.csv": "x\n\ny\r\n\n", "b.txt": "\ufeffé\x0b\u2028 same line", "c/d.csv": "\n", "long.csv": "z" * 3_000_000 + "\n" + "w\n" * 60_000}
+    good = archive_of([("c/", ""), *texts.items()])
+    damaged = bytearray(archive_of([("ok.csv", "1\n2"), ("cut.csv", "some text " * 50)]))
+    damaged[damaged.rindex(b"cut.csv", 0, damaged.index(b"PK\x01\x02")) + 10] ^= 0xFF  # made up: one flipped byte in the packed text
+    files = spark.createDataFrame(
+        [("good.zip", good), ("damaged.zip", bytes(damaged)), ("null.zip", None), ("feed.json", b"[]"), ("empty.zip", archive_of([]))],
+        "file string, content binary",
+    )
+    rows = extract_members(files).orderBy("line_no").collect()
+    for idx, (name, text) in enumerate(texts.items(), 1):
+        found = [r for r in rows if r.member == name]
+        assert "\n".join(r.line for r in found) == text.removesuffix("\n")
+        assert [r.line_no for r in found] == list(range(len(found))) and {r.member_idx for r in found} == {idx}
+    others = sorted((r.archive, r.member or "", r.status, r.line or "") for r in rows if r.archive != "good.zip")
+    assert others == [
+        ("damaged.zip", "cut.csv", "decode_error", ""), ("damaged.zip", "ok.csv", "ok", "1"), ("damaged.zip", "ok.csv", "ok", "2"), ("null.zip", "", "unreadable", ""),
+    ]
+    assert member_lines(extract_members(files.where("false"))).count() == 0
+
+
 def test_manifest_on_landed_tables(spark, data_root):
     members = spark.read.parquet(f"{data_root}/sf0.001/archive_members.parquet")
     m = member_manifest(members)
