@@ -3,8 +3,9 @@
 Texts are compared by their lower-cased words joined by single spaces. An item of n characters may
 have e = n * ``max_error_rate`` edits (inserted, deleted or replaced characters). Cut into e + 1
 pieces, at least one piece is untouched, so an automaton over all pieces finds every candidate place.
-A count of shared three-character strings rules out most chance hits; the rest are measured with
-Myers' bit-parallel edit distance. Short items may have no edits and must stand there as whole words.
+Neighbouring pieces rule out most chance hits: taken in twos (and one three), some group has fewer
+errors than pieces, so beside an untouched piece another one has half of itself intact. What is
+left is measured with Myers' bit-parallel edit distance. Short items may have no edits and must stand there as whole words.
 """
 
 from __future__ import annotations
@@ -53,18 +54,37 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, best_end
 
 
+def beside(text: str, cuts: list[int]) -> list[list[tuple[int, int, str, str]]]:
+    """For each piece of an item, the others of its group: their start and end from its own start, and their halves.
+
+    Pieces lie between neighbouring ``cuts``. Groups have two pieces, the last one three if their number is odd.
+    """
+    n = len(cuts) - 1
+    others = []
+    for k in range(n):
+        first = min(k - k % 2, max(n - 2 - n % 2, 0))
+        group = range(first, n if first + 3 >= n else first + 2)
+        found = []
+        for j in group:
+            if j != k:
+                start, end = cuts[j], cuts[j + 1]
+                middle = (start + end) // 2
+                found.append((start - cuts[k], end - cuts[k], text[start:middle], text[middle:end]))
+        others.append(found)
+    return others
+
+
 class LeakFinder:
     """Finds items, given as (item_id, normalized text), in texts; those under ``min_chars`` only as they are."""
 
     def __init__(self, items: list[tuple[int, str]], max_error_rate: float, min_chars: int = 0):
         self.min_chars = min_chars
         self.items = [(key, text, int(len(text) * max_error_rate) if len(text) >= min_chars else 0) for key, text in items]
-        self.grams = [set(grams(text)) for _, text in items]
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple]] = {}  # (item, offset in it, neighbours)
         for i, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                pieces.setdefault(text[start:end], []).append((i, start))
+            for start, end, others in zip(cuts, cuts[1:], beside(text, cuts), strict=False):
+                pieces.setdefault(text[start:end], []).append((i, start, others))
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -74,8 +94,16 @@ class LeakFinder:
         """(item, first, last): each item with the stretch of likely starts, hits close by merged."""
         starts: dict[int, list[int]] = {}
         for end, (length, places) in self.automaton.iter(text):
-            for i, offset in places:
-                starts.setdefault(i, []).append(end + 1 - length - offset)
+            at = end + 1 - length
+            for i, offset, others in places:
+                for first, last, left, right in others:
+                    near = text[max(0, at + first - 2) : max(0, at + last + 2)]  # at most two errors lie between
+                    if left in near or right in near:
+                        break
+                else:
+                    if others:
+                        continue
+                starts.setdefault(i, []).append(at - offset)
         for i, found in starts.items():
             found.sort()
             first = last = found[0]
@@ -99,7 +127,7 @@ class LeakFinder:
                 continue
             start = max(0, first - errors)
             window = text[start : last + len(item) + errors]
-            if len(self.grams[i].difference(grams(window))) > 3 * errors:
+            if len(set(grams(item)).difference(grams(window))) > 3 * errors:
                 continue  # an edit changes at most three of an item's three-character strings
             distance, end = best_match(item, window)
             if distance <= errors and distance < best.get(i, (errors + 1, 0))[0]:

@@ -1,7 +1,7 @@
 """Packing tokenized documents, in order, into training sequences of bounded length.
 
 Each task packs its own run of documents. Sequences may be cut at the end of a document at no cost,
-at the end of a sentence for a small penalty and inside long sentences for a larger one. A dynamic
+at the end of a sentence for a small penalty and inside a sentence only if it is longer than a sequence. A dynamic
 programme picks the cuts with the least padding plus penalties: the best sequence ending at a cut
 needs the minimum of (cost so far + position) over the cuts up to one sequence length before it, which
 a monotone queue gives in constant time.
@@ -58,7 +58,7 @@ class WordEncoder(dict):
 class PackingPolicy:
     """Sequence length, and the price of a cut in tokens of padding.
 
-    Sentences longer than ``long_sentence`` tokens may also be cut every that many tokens.
+    Sentences longer than a sequence may also be cut every ``inner_step`` tokens.
     ``unpadded_powers``: sequences whose length is a power of two need no padding, so the last
     sequence of a run is split into such lengths.
     """
@@ -66,7 +66,7 @@ class PackingPolicy:
     length: int = 1024
     sentence_cut: float = 1.0
     inner_cut: float = 3.0
-    long_sentence: int = 8
+    inner_step: int = 8
     run_tokens: int = 1_000_000
     unpadded_powers: bool = True
 
@@ -76,8 +76,8 @@ def possible_cuts(ids: np.ndarray, ends: np.ndarray, document_ends: np.ndarray,
     sentences = np.flatnonzero(ends[ids]) + 1
     fixed = np.union1d(np.union1d(sentences, document_ends), [0])
     gaps = np.diff(fixed)
-    step = min(policy.long_sentence, policy.length)
-    long = np.flatnonzero(gaps > step)
+    step = min(policy.inner_step, policy.length)
+    long = np.flatnonzero(gaps > policy.length)
     inner = [np.arange(fixed[i] + step, fixed[i + 1], step) for i in long]
     cuts = np.union1d(fixed, np.concatenate(inner)) if inner else fixed
     price = np.full(len(cuts), policy.inner_cut)

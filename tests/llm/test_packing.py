@@ -68,3 +68,11 @@ def test_every_token_lies_in_one_piece(spark):
             padding, total = padding + (0 if length.bit_count() == 1 else 1024 - length), total + length
         assert padding < 0.02 * total
     assert P.pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_sentences_are_cut_only_if_longer_than_a_sequence():
+    ends = np.array([False, True])  # token 1 ends a sentence
+    policy = P.PackingPolicy(length=64, inner_step=16)
+    ids = np.array(([0] * 49 + [1]) * 4 + [0] * 149 + [1], np.uint32)
+    cuts, _ = P.possible_cuts(ids, ends, np.array([len(ids)]), policy)
+    assert cuts == [0, 50, 100, 150, 200, 216, 232, 248, 264, 280, 296, 312, 328, 344, 350]
