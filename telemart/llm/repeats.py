@@ -131,7 +131,7 @@ def repeated_parts(docs: DataFrame, length: int = 200) -> DataFrame:
     # a stretch that occurs as a whole more than once is repeated, whatever the others share with it
     copies = mixed.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.first("windows").alias("w")).where("n > 1")
     parts = parts.union(copies.select("anchor", "content", F.lit(0).cast("long"), (F.col("w") + (length - 1)).cast("long")))
-    spans = parts.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    spans = materialize(parts.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("parts")), "repeats")
     unequal = mixed.join(spans, ["anchor", "content"]).select("key", "start", F.inline("parts")).select(
         "key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from telemart.llm.content import main_text, main_text_of
 
 
@@ -41,3 +43,31 @@ def test_odd_pages(spark):
     assert main_text('<p title="open>a</p><p>b, c.</p>').endswith("b, c.")
     pages = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string")
     assert {r[0] for r in pages.select(main_text_of(pages["html"])).collect()} == {"", "a"}
+
+
+STORY = f"<p>{SENTENCES}</p>" * 4
+TEXT = "\n".join([SENTENCES.strip()] * 4)
+
+
+def test_names_lower_a_score_but_rule_nothing_out():
+    menu = '<div class="menu"><a href="/">Home</a> and more, here</div>'
+    for name in ("site has-sidebar", "layout no-sidebar", "sidebar", "widget"):
+        assert main_text(f'<body><div class="{name}">{menu}<div>{STORY}</div></div></body>') == TEXT
+    assert main_text(f"<body><form>{menu}<article>{STORY}</article><footer><p>All rights, reserved.</p></footer></form></body>") == TEXT
+    post = f'<div class="post"><div class="entry-header"><h1>A title</h1></div><div>{STORY}</div></div>'
+    assert main_text(f'<body><header><h1>The Site</h1></header>{post}</body>') == "A title\n" + TEXT
+
+
+def test_link_lists_and_comments_in_an_article_go():
+    links = '<ul><li><a href="/s">Buy shoes</a></li><li><a href="/h">Buy hats, now</a></li></ul>'
+    comments = f'<section id="comments"><p>{SENTENCES * 3}</p></section>'
+    linked = '<p>See <a href="/x">the study</a></p>'
+    assert main_text(f"<article><h1>T</h1>{STORY}{linked}{links}{comments}</article>") == f"T\n{TEXT}\nSee the study"
+
+
+def test_deep_pages_take_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>" * 160_000 + "deep, text") == "deep, text"
+    assert main_text("<div>a" * 100_000).count("a") == 100_000
+    assert main_text("<p><table>" + "<div>" * 100_000 + "<li>b") == "b"
+    assert time.process_time() - start < 30
