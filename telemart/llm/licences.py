@@ -4,14 +4,15 @@ A sparse logistic regression over word pairs and triples of known notices tells
 It learns from variants of the templates below and from paragraphs of the corpus, which stand for the
 class "unknown". Its temperature is set on paragraphs kept out of training, so that probabilities mean
 what they say. A predicted family is confirmed if one of its templates is largely contained in the
-paragraph.
+paragraph. Notices often wrap over several lines: neighbouring lines that share words with templates are
+read as one paragraph, without comment marks.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GPL version 2 or later.",
     ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the LGPL version 2.1 or later.",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License 2.0.",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
@@ -75,6 +85,7 @@ NOT_LICENCES = (
     "Permission is required to enter the building.",
     "The general public is welcome.",
 )
+COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--|\"\"\")|(?:\*/|-->)\s*$")
 VARIANTS, PARAGRAPHS = 40, 2000  # per template, and at most about this many of the corpus
 
 
@@ -151,15 +162,34 @@ def train(docs: DataFrame, penalty: float = 0.0005) -> ParagraphClassifier:
     return fitted
 
 
+def paragraphs(text: str, known: Container[tuple[str, ...]]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of lines that hold ``known`` grams, with the number of the first; gaps and other lines end a run."""
+    first, run = 0, []
+    for i, line in enumerate(text.split("\n")):
+        line = COMMENT.sub("", line).strip()
+        if line and any(gram in known for gram in grams(line)):
+            first = first if run else i
+            run.append(line)
+        elif run:
+            yield first, run
+            run = []
+    if run:
+        yield first, run
+
+
 def _scan(shared: Broadcast, least_chance: float, least_alike: float) -> Callable:
-    kind = pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("template_share", pa.float64()), ("confirmed", pa.bool_()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("line", pa.int32()), ("last_line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("template_share", pa.float64()), ("confirmed", pa.bool_()), ("text", pa.string())]))
 
     def notices(text: str | None) -> list[dict]:
         rows = []
-        for i, line in enumerate((text or "").split("\n")):
-            family, chance, alike = shared.value.predict(line)
-            if family != UNKNOWN and chance >= least_chance:
-                rows.append({"line": i, "family": family, "probability": chance, "template_share": alike, "confirmed": alike >= least_alike, "text": line})
+        for first, lines in paragraphs(text or "", shared.value.weights):
+            found = [(first, first + len(lines) - 1, " ".join(lines), *shared.value.predict(" ".join(lines)))]
+            if len(lines) > 1 and found[0][-1] < least_alike:  # not one notice over several lines
+                found = [(first + i, first + i, line, *shared.value.predict(line)) for i, line in enumerate(lines)]
+            for line, last, words, family, chance, alike in found:
+                if family != UNKNOWN and chance >= least_chance:
+                    values = line, last, family, chance, alike, alike >= least_alike, words
+                    rows.append(dict(zip(kind.value_type.names, values, strict=True)))
         return rows
 
     def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -170,10 +200,11 @@ def _scan(shared: Broadcast, least_chance: float, least_alike: float) -> Callabl
 
 
 def licence_notices(docs: DataFrame, least_chance: float = 0.5, least_alike: float = 0.6) -> DataFrame:
-    """A row per line that reads like a licence notice: ``doc_id, line, family, probability,
-    template_share, confirmed, text``. NULL and empty texts have none.
+    """A row per licence notice: ``doc_id, line, last_line, family, probability, template_share, confirmed, text``.
+
+    Lines count from 0. NULL and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs))
-    kind = "array<struct<line: int, family: string, probability: double, template_share: double, confirmed: boolean, text: string>>"
+    kind = "array<struct<line: int, last_line: int, family: string, probability: double, template_share: double, confirmed: boolean, text: string>>"
     found = F.arrow_udf(_scan(shared, least_chance, least_alike), kind).asNondeterministic()
     return docs.select("doc_id", F.inline(found(F.col("text"))))

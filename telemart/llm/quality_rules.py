@@ -158,14 +158,16 @@ def choose_rule(good: Counter, bad: Counter, policy: RiskPolicy, strata: int) ->
 def select_cutoffs(stats: DataFrame, labels: DataFrame, policy: RiskPolicy | None = None) -> dict[tuple[int, str], float]:
     """Cutoffs by (length class, measure) from every labelled document that passes the base rules.
 
-    ``stats`` has ``doc_id`` and the struct ``stats``; ``labels`` has ``doc_id`` and ``quality`` (1:
-    good, 0: bad, NULL: ignored). Only counts per class and cutoffs reach the driver. If all classes
+    ``stats`` is what ``with_statistics`` returns; ``labels`` has ``doc_id`` and ``quality`` (1:
+    good, 0: bad, NULL: ignored). Copies of a text count once. Only counts per
+    class and cutoffs reach the driver. A class with few good labels shares a test with its neighbours, and
+    the guarantee then holds for these classes taken together, not for each; a class without any gets no cutoff. If all classes
     together have too few labels for the guarantee, there are no cutoffs and only the base rules apply.
     """
     policy = policy or RiskPolicy()
     labelled = stats.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").where(
         ~base_failed(F.col("stats"))
-    )
+    ).dropDuplicates(["text_hash", "quality"])
     values = measures(F.col("stats"))
     levels = [sum(((values[name] <= c).cast("int") for c in cs), F.lit(1)).alias(name) for name, cs in MEASURES.items()]
     counts = labelled.groupBy(stratum(F.col("stats")).alias("stratum"), "quality", *levels).agg(F.count("*").alias("n"))
@@ -179,7 +181,7 @@ def select_cutoffs(stats: DataFrame, labels: DataFrame, policy: RiskPolicy | Non
         bad, good = (sum((seen[level, quality] for level in pool), Counter()) for quality in (0, 1))
         for (name, cutoffs), strictness in zip(MEASURES.items(), choose_rule(good, bad, policy, len(pools)), strict=True):
             if strictness:
-                chosen |= {(level, name): cutoffs[strictness - 1] for level in pool}
+                chosen |= {(level, name): cutoffs[strictness - 1] for level in pool if seen[level, 1]}
     return chosen
 
 
@@ -193,8 +195,8 @@ def kept(stats: Column, cutoffs: dict[tuple[int, str], float]) -> Column:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every document; a NULL text counts as empty."""
-    return docs.select("doc_id", statistics_of(F.col("text")).alias("stats"))
+    """``doc_id``, the statistics and a hash of the text of every document; a NULL text counts as empty."""
+    return docs.select("doc_id", statistics_of(F.col("text")).alias("stats"), F.xxhash64("text").alias("text_hash"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, policy: RiskPolicy | None = None) -> DataFrame:

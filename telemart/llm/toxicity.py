@@ -29,10 +29,9 @@ Terms = tuple[tuple[int, int], ...]  # (term, how often), by term
 
 @dataclass(frozen=True)
 class SearchPolicy:
-    """``max_examples`` bounds the labelled rows learned from; ``min_chi2`` and ``max_terms`` the terms."""
+    """``max_examples`` bounds the labelled rows learned from; words whose chi-squared with the label is under ``min_chi2`` don't count."""
 
     max_examples: int = 20_000
-    max_terms: int = 1_000
     min_chi2: float = 20.0
     neighbours: int = 30
     prior_votes: float = 1.0
@@ -61,7 +60,7 @@ def choose_terms(examples: DataFrame, policy: SearchPolicy) -> list[str]:
     gap = bad * n - df * toxic  # observed less expected, times n
     chi2 = gap * gap * n / (df * (n - df + 0.5) * toxic * (n - toxic))
     best = counts.where("df > 2").select("term", chi2.alias("chi2")).where(F.col("chi2") >= policy.min_chi2)
-    return sorted(r["term"] for r in best.orderBy(F.desc("chi2"), "term").limit(policy.max_terms).collect())
+    return sorted(r["term"] for r in best.collect())  # from at most max_examples texts
 
 
 def terms_of(text: Column, terms: list[str]) -> Column:
@@ -108,7 +107,8 @@ class ExampleIndex:
         self.toxic = np.array([e[1] for e in self.entries], float)
         self.votes = np.array([e[2] for e in self.entries], float)
         self.slope, self.shift = 1.0, 0.0
-        self.found: dict[Terms, tuple[float, list[int | None]]] = {}
+        self.entry_of = {terms: i for i, (terms, *_) in enumerate(self.entries)}
+        self.found: dict[tuple[Terms, int | None], tuple[float, list[int | None]]] = {}
 
     def vector(self, terms: Terms) -> list[tuple[int, float]]:
         weights = [(1 + math.log(n)) * self.idf[t] for t, n in terms]
@@ -174,25 +174,31 @@ class ExampleIndex:
             beta = beta + np.linalg.solve((x * (n * p * (1 - p))) @ x.T + np.eye(2), slope)
         self.slope, self.shift = (float(b) for b in beta) if np.isfinite(beta).all() and beta[0] > 0 else (1.0, 0.0)
 
-    def score(self, terms: Terms) -> tuple[float, list[int | None]]:
-        """The calibrated score, and the ids of the nearest examples as evidence."""
-        if terms not in self.found:
+    def score(self, terms: Terms, label: int | None = None) -> tuple[float, list[int | None]]:
+        """The calibrated score, and the ids of the nearest examples as evidence.
+
+        ``label`` is that of a text which is itself an example; its own vote doesn't count.
+        """
+        key = terms, label
+        if key not in self.found:
             if len(self.found) > 200_000:
                 self.found.clear()
+            own = None if label is None else self.entry_of.get(terms)
             # texts without any term are like the examples without any
             near = self.nearest(terms) if terms else [(1.0, i) for i, e in enumerate(self.entries) if not e[0]]
-            odds = self.slope * self.vote(near) + self.shift
-            self.found[terms] = 1 / (1 + math.exp(-odds)), [self.entries[i][3] for _, i in near[:5]]
-        return self.found[terms]
+            odds = self.slope * self.vote(near, own, label or 0) + self.shift
+            self.found[key] = 1 / (1 + math.exp(-odds)), [self.entries[i][3] for _, i in near[:5]]
+        return self.found[key]
 
 
 def _score(shared: Broadcast) -> Callable:
+    """Scores of terms; ``shared`` has the index and the labels of its examples by id."""
     kind = pa.struct([("score", pa.float64()), ("nearest", pa.list_(pa.int64()))])
 
-    def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = shared.value
-        for rows in parts:
-            found = [index.score(tuple((t["term"], t["n"]) for t in row)) for row in rows.to_pylist()]
+    def batches(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        index, labels = shared.value
+        for ids, rows in parts:
+            found = [index.score(tuple((t["term"], t["n"]) for t in row), labels.get(i)) for i, row in zip(ids.to_pylist(), rows.to_pylist(), strict=True)]
             yield pa.array([{"score": s, "nearest": near} for s, near in found], kind)
 
     return batches
@@ -221,5 +227,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, policy: SearchPolicy | N
         return found.select("doc_id", F.lit(0.5).alias("score"), F.array().cast("array<bigint>").alias("nearest"))
     index = ExampleIndex([(tuple((t["term"], t["n"]) for t in row[0]), *row[1:]) for row in entries], idf, policy)
     index.calibrate()
-    scored = F.arrow_udf(_score(found.sparkSession.sparkContext.broadcast(index)), "struct<score: double, nearest: array<bigint>>")
-    return found.select("doc_id", scored.asNondeterministic()(F.col("terms")).alias("s")).select("doc_id", "s.score", "s.nearest")
+    own = {r["doc_id"]: r["toxic"] for r in found.join(known, "doc_id").select("doc_id", "toxic").distinct().collect()}  # at most max_examples
+    scored = F.arrow_udf(_score(found.sparkSession.sparkContext.broadcast((index, own))), "struct<score: double, nearest: array<bigint>>")
+    return found.select("doc_id", scored.asNondeterministic()(F.col("doc_id"), F.col("terms")).alias("s")).select("doc_id", "s.score", "s.nearest")

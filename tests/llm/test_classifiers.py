@@ -68,3 +68,33 @@ def test_licence_notices_and_nothing_else(spark):
     found = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["line"], r["family"], r["confirmed"]) for r in found} == {(100, 1, "Apache-2.0", True), (101, 0, "MIT", True)}
     assert licences.licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_an_example_has_no_vote_of_its_own():
+    entries = [(((0, 1),), 1, 1, 7), (((0, 1), (1, 1)), 0, 4, 8)]
+    index = T.ExampleIndex(entries, np.ones(2))
+    index.calibrate()
+    assert index.score(((0, 1),), 1)[0] < index.score(((0, 1),))[0]
+
+
+def test_wrapped_headers_are_one_notice(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    mit = """// Permission is hereby granted, free of charge, to any person
+// obtaining a copy of this software and associated documentation
+// files (the "Software"), to deal in the Software"""
+    texts = [gpl, bsd, mit, "Licensed under the Eclipse Public License 2.0.", gpl.replace("GNU General", "GNU Lesser General").replace("program", "library")]
+    rng = random.Random(5)
+    texts += [" ".join(rng.choices("river stone green walking early letter".split(), k=12)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["doc_id"], r["line"], r["last_line"], r["family"]) for r in licences.licence_notices(docs).collect() if r["confirmed"])
+    assert [(i, family) for i, _, _, family in found] == [(0, "GPL"), (1, "BSD"), (2, "MIT"), (3, "EPL-2.0"), (4, "LGPL")]
+    assert found[0][1:3] == (1, 3) and found[1][1:3] == (0, 1)  # the last line has no telling words

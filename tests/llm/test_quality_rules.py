@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -53,7 +54,7 @@ def test_few_labels_are_pooled_and_tested_jointly():
 
 
 def test_cutoffs_apply_with_some_hundred_labels(spark):
-    texts = [" ".join(f"w{i}" + " #" * (k % 10 == 0) for i in range(size)) for k, size in enumerate([60, 200, 500, 1300] * 100)]
+    texts = [" ".join(f"w{i}x{k}" + " #" * (k % 10 == 0) for i in range(size)) for k, size in enumerate([60, 200, 500, 1300] * 100)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(k, int(k % 10 != 0)) for k in range(400)], "doc_id long, quality int")
     kept = rules.keep_good_documents(docs, labels)
@@ -62,7 +63,7 @@ def test_cutoffs_apply_with_some_hundred_labels(spark):
 
 def test_documents_above_the_cutoffs_go(spark):
     clean, noisy, short = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i} #" for i in range(60)), "too short"
-    rows = [(i, noisy if i % 4 == 0 else clean, 7) for i in range(3200)] + [(-1, None, 7), (-2, short, 7), (None, clean, 7)]
+    rows = [(i, f"{noisy if i % 4 == 0 else clean} x{i}", 7) for i in range(3200)] + [(-1, None, 7), (-2, short, 7), (None, clean, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, stats int")  # a column named like an internal one
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(3200)] + [(None, None)], "doc_id long, quality int")
     kept = rules.keep_good_documents(docs, labels)
@@ -70,3 +71,15 @@ def test_documents_above_the_cutoffs_go(spark):
     assert kept.count() == 2401 and kept.where("text like '%#%'").count() == 0
     assert rules.keep_good_documents(docs, labels.limit(0)).count() == 3201  # no labels: base rules only
     assert rules.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_copies_are_one_proof_and_classes_without_labels_get_no_cutoff(spark):
+    rng = random.Random(8)
+    make = lambda n, mark: " ".join(f"w{rng.randint(0, 9999)}{mark if rng.random() < 0.9 else ''}" for _ in range(n))
+    good, junk = [make(rng.randint(60, 140), "") for _ in range(900)], [make(rng.randint(60, 900), " #") for _ in range(200)]
+    cutoffs = lambda texts: rules.select_cutoffs(
+        rules.with_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")),
+        spark.createDataFrame([(i, int(t not in junk)) for i, t in enumerate(texts)], "doc_id long, quality int"),
+    )
+    assert cutoffs(good[:1] * 900 + junk) == {}
+    assert {level for level, _ in cutoffs(good + junk)} == {0}
