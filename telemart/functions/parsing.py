@@ -28,10 +28,15 @@ def parse_decimal(col: Column | str) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
 
 
+def _integral_part(s: Column) -> Column:
+    """What stands before the point of a number without an exponent, as a long. No digits are rounded."""
+    return F.when(s.rlike(NUMBER_PATTERN) & ~F.lower(s).contains("e"), F.substring_index(s, ".", 1).try_cast("long"))
+
+
 def _whole_number(col: Column | str) -> Column:
     """A parsed number truncated to a long; beyond the range of a long, the nearest long."""
-    exact = parse_decimal(col).try_cast("long")
     s = F.trim(_as_column(col))
+    exact = F.coalesce(_integral_part(s), parse_decimal(col).try_cast("long"))
     size = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
     beyond = F.when(size >= 2.0**63, F.lit(2**63 - 1)).when(size <= -(2.0**63), F.lit(-(2**63)))
     return F.coalesce(exact, beyond)
@@ -49,8 +54,9 @@ def lenient_int(col: Column | str, default: int | None = None) -> Column:
 
 def exact_int(col: Column | str) -> Column:
     """Parse a number that must be integral: '3547719.0' -> 3547719, '1.5' -> NULL."""
-    d = parse_decimal(col)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    s, d = F.trim(_as_column(col)), parse_decimal(col)
+    fraction = s.rlike(r"\.[0-9]*[1-9]") & ~F.lower(s).contains("e")
+    return F.when((d == F.floor(d)) & ~fraction, d.try_cast("long"))
 
 
 def split_period(label: Column | str) -> tuple[Column, Column]:

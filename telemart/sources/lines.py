@@ -178,16 +178,17 @@ def member_layouts(
     return layout.withColumn("failure", failure)
 
 
-def parsed_lines(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFrame:
+def parsed_lines(lines: DataFrame, layouts: DataFrame, sep: str = ";", verbatim: bool = False) -> DataFrame:
     """Data lines of the members in ``layouts`` with their cells split and NA tokens nulled.
 
     ``layouts`` must be small (one row per member); callers broadcast it after checking
-    its size. Adds ``fields`` (array<string>) and every layout column.
+    its size. Adds ``fields`` (array<string>) and every layout column. A carriage return at the end of
+    a line belongs to the line end, unless ``verbatim``.
     """
     data = lines.where(F.col("line_no") >= 1).select(
         "archive", F.col("member_idx").cast("int").alias("member_idx"), "line_no", "line"
     )
-    cells = null_tokens(split_fields(without_carriage_return("line"), sep))
+    cells = null_tokens(split_fields("line" if verbatim else without_carriage_return("line"), sep))
     # A generated column is computed once: later filters on its cells can't be moved below it and
     # repeat the split there.
     joined = data.join(layouts, ["archive", "member_idx"], "inner").withColumn("fields", F.explode(F.array(cells)))
@@ -196,14 +197,14 @@ def parsed_lines(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFr
     return joined
 
 
-def member_cells(lines: DataFrame, layouts: DataFrame, sep: str = ";") -> DataFrame:
+def member_cells(lines: DataFrame, layouts: DataFrame, sep: str = ";", verbatim: bool = False) -> DataFrame:
     """Long form of the parsed members: one row per data line and header position.
 
     Members whose lines exceed their header give no rows. Positions a short line lacks
-    give NULL values.
+    give NULL values. ``verbatim`` as in ``parsed_lines``.
     """
     ok = layouts.where(~F.coalesce(F.col("failure").isin("excess_fields", "decode_error"), F.lit(False)))
-    parsed = parsed_lines(lines, ok.select("archive", "member_idx", "member", "header"), sep)
+    parsed = parsed_lines(lines, ok.select("archive", "member_idx", "member", "header"), sep, verbatim)
     return parsed.select(
         "archive", "member_idx", "member", "line_no",
         F.posexplode("header").alias("pos0", "column_name"), "fields",

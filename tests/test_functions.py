@@ -29,6 +29,7 @@ def one(spark, expr, value, dtype="string"):
     ("12.9", 12), ("-12.9", -12), ("1e3", 1000), ("1.234", 1), ("1,5", None), ("x", None), ("--", None),
     ("-3", -3), ("3000000000", 3000000000), (" 42 ", 42), ("+7", 7), ("5.", 5), (".5", 0), ("", None),
     (None, None), ("NaN", None), ("inf", None), ("12d", None), ("1 2", None), ("\t12", None),
+    ("12.99999999999", 12), ("-12.99999999999", -12), ("-.5", 0), ("1.9e1", 19), ("99999999999999999999.5", 2**63 - 1),
 ])
 def test_lenient_int(spark, raw, expected):
     assert one(spark, lenient_int, raw) == expected
@@ -41,6 +42,7 @@ def test_lenient_int_default(spark):
 
 @pytest.mark.parametrize("raw, expected", [
     ("3547719.0", 3547719), ("1.5", None), ("01", 1), ("13", 13), ("jan", None), ("1e1", 10), ("2.50e1", 25),
+    ("3550308.00000000001", None), ("3550308.", 3550308), ("3550308.000000000000", 3550308), (".0", 0),
 ])
 def test_exact_int(spark, raw, expected):
     assert one(spark, exact_int, raw) == expected
