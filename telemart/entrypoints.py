@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from telemart import presets
 from telemart.plans import deliveries as V
 from telemart.plans import diagnostics as D
+from telemart.plans import history as H
 from telemart.plans import panels as P
 from telemart.plans import reports as R
+from telemart.plans import series as S
 from telemart.plans import warehouse as W
 from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, load_municipalities
 from telemart.plans.refresh import (
@@ -563,6 +565,11 @@ def rollout_5g(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.rollout_5g(_wh(spark, source_dir))
 
 
+def suspect_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored subscription counts that break with the months around them."""
+    return S.suspect_counts(_wh(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- deliveries of raw files
 
 _DELIVERED: dict[tuple, tuple[W.Warehouse, list[V.Delivery]]] = {}
@@ -619,3 +626,13 @@ def fact_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def municipality_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What changed from each municipality feed to the next."""
     return V.municipality_changes(read_table(spark, source_dir, "source_files"))
+
+
+def fact_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published value of each fact with the dates between which it held."""
+    return H.fact_history(*delivered_warehouse(spark, source_dir))
+
+
+def delivery_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each delivery publishes per service and month, compared with the delivery before."""
+    return H.delivery_comparison(*delivered_warehouse(spark, source_dir))

@@ -306,11 +306,14 @@ def read_journal(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
     return mobile_journal_rows(staged) if outcome.table == W.FATO_MOVEL else staged
 
 
-def offered_rows(wh: W.Warehouse, outcome: LoadOutcome) -> DataFrame:
-    """What a load would have stored in an empty fact table: the first valid row of each key of its journal."""
+def offered_rows(wh: W.Warehouse, outcome: LoadOutcome, null_safe: bool = False) -> DataFrame:
+    """What a load would have stored in an empty fact table: the first valid row of each key of its journal.
+
+    With ``null_safe``, NULL is a value of a key like any other.
+    """
     valid, _ = split_valid(read_journal(wh, outcome))
     order = MOBILE_ORDER if outcome.table == W.FATO_MOVEL else BROADBAND_ORDER
-    return first_row_per_key(valid, list(W.FACT_KEYS[outcome.table]), list(order))
+    return first_row_per_key(valid, list(W.FACT_KEYS[outcome.table]), list(order), null_safe=null_safe)
 
 
 def _sum_per_key(valid: DataFrame, keys: list[str]) -> DataFrame:

@@ -352,14 +352,22 @@ def state_service_summary(wh: W.Warehouse) -> DataFrame:
 
 
 def operator_footprint(wh: W.Warehouse) -> DataFrame:
-    cols = ["data_referencia", "id_operadora", "cod_ibge", "acessos_total"]
-    facts = wh.table(W.FATO_MOVEL).select(*cols).withColumn("service", F.lit(presets.MOBILE)).unionByName(
-        wh.table(W.FATO_BANDA_LARGA).select(*cols).withColumn("service", F.lit(presets.BROADBAND))
-    )
-    f = with_operator(with_geography(facts, wh), wh)
-    served = F.col("acessos_total") > 0
-    return f.groupBy("service", "data_referencia", "nome_operadora").agg(
-        F.count_distinct(F.when(served, F.col("cod_ibge"))).cast("long").alias("municipalities"),
-        F.count_distinct(F.when(served, F.col("sigla_uf"))).cast("long").alias("states"),
-        F.sum("acessos_total").cast("long").alias("acessos"),
+    """Municipalities and states that each operator serves, per service and month.
+
+    Facts are summed to municipalities, then to states, so places are counted without a distinct count.
+    """
+    place = ["data_referencia", "id_operadora", "cod_ibge"]
+    facts = [
+        wh.table(table).groupBy(*place).agg(F.sum("acessos_total").alias("acessos"), F.max("acessos_total").alias("most"))
+        .withColumn("service", F.lit(service))
+        for table, service in ((W.FATO_MOVEL, presets.MOBILE), (W.FATO_BANDA_LARGA, presets.BROADBAND))
+    ]
+    group = ["service", "data_referencia", "nome_operadora"]
+    states = with_operator(with_geography(facts[0].unionByName(facts[1]), wh), wh).groupBy(*group, "sigla_uf").agg(
+        F.count_if(F.col("most") > 0).alias("municipalities"), F.sum("acessos").alias("acessos")
+    )
+    return states.groupBy(*group).agg(
+        F.sum("municipalities").cast("long").alias("municipalities"),
+        F.count_if(F.col("municipalities") > 0).cast("long").alias("states"),
+        F.sum("acessos").cast("long").alias("acessos"),
     )

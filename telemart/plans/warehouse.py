@@ -31,6 +31,7 @@ QUARANTINE_BANDA_LARGA = "quarentena_banda_larga"
 MEMBER_FAILURES = "falhas_membros"
 ID_SEQUENCES = "sequencias_id"
 REFRESHES = "execucoes"
+FACT_VERSIONS = "historico_fatos"
 
 _FACT_HEAD = (
     "id long, ano short, mes short, data_referencia date, id_operadora short, cod_ibge int, "
@@ -78,6 +79,12 @@ SCHEMAS: dict[str, str] = {
     ),
     ID_SEQUENCES: "tabela string, first_id long, last_id long, run_id string",
     REFRESHES: "execucao long, entregue date, tabela string, run_id string",
+    FACT_VERSIONS: (
+        "tabela string, data_referencia date, id_operadora short, cod_ibge int, velocidade_contratada string, tecnologia string, "
+        "version int, execucao long, valid_from date, acessos_total int, acessos_prepago int, acessos_pospago int, acessos_2g int, "
+        "acessos_3g int, acessos_4g int, acessos_5g int, acessos_fibra int, acessos_cabo int, acessos_xdsl int, acessos_radio int, "
+        "acessos_satelite int"
+    ),
 }
 
 PARTITIONS = {FATO_MOVEL: ["data_referencia"], FATO_BANDA_LARGA: ["data_referencia"]}

@@ -205,11 +205,8 @@ def member_cells(lines: DataFrame, layouts: DataFrame, sep: str = ";", verbatim:
     """
     ok = layouts.where(~F.coalesce(F.col("failure").isin("excess_fields", "decode_error"), F.lit(False)))
     parsed = parsed_lines(lines, ok.select("archive", "member_idx", "member", "header"), sep, verbatim)
-    return parsed.select(
-        "archive", "member_idx", "member", "line_no",
-        F.posexplode("header").alias("pos0", "column_name"), "fields",
-    ).select(
-        "archive", "member_idx", "member", "line_no",
-        (F.col("pos0") + 1).cast("int").alias("position"), "column_name",
-        F.get(F.col("fields"), F.col("pos0")).alias("value"),
+    # Pairs are exploded, so a row carries its own cell and not the whole line's.
+    cells = F.transform("header", lambda name, i: F.struct(name.alias("column_name"), F.get(F.col("fields"), i).alias("value")))
+    return parsed.select("archive", "member_idx", "member", "line_no", F.posexplode(cells).alias("pos0", "cell")).select(
+        "archive", "member_idx", "member", "line_no", (F.col("pos0") + 1).cast("int").alias("position"), "cell.column_name", "cell.value"
     )

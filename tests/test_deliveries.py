@@ -119,6 +119,34 @@ def test_only_lasting_revisions_are_reported(spark, folder):
     assert got == [("fato_banda_larga", 1, "10M", 4, 7, 3, DEC), ("fato_movel", 1, None, 10, 12, 2, DEC)]
 
 
+def test_every_published_value_has_its_dates(spark, folder):
+    rows = E.fact_history(spark, folder).collect()
+    got = {(r.tabela[5:], r.data_referencia.month, r.id_operadora, r.cod_ibge, r.velocidade_contratada, r.version):
+           (r.acessos_total, r.valid_from, r.valid_to) for r in rows}
+    claro, tim, vivo, oi = (OPERATORS[name] for name in ("Claro", "TIM", "Vivo", "Oi"))
+    assert got == {
+        ("movel", 1, claro, 1, None, 1): (10, OCT, NOV), ("movel", 1, claro, 1, None, 2): (11, NOV, DEC), ("movel", 1, claro, 1, None, 3): (12, DEC, None),
+        ("movel", 1, tim, 1, None, 1): (5, OCT, NOV), ("movel", 1, tim, 1, None, 2): (6, NOV, DEC), ("movel", 1, tim, 1, None, 3): (5, DEC, None),
+        ("movel", 1, tim, 2, None, 1): (20, NOV, None),  # unknown municipality before, not published after
+        ("movel", 2, vivo, 1, None, 1): (9, OCT, None), ("movel", 2, vivo, 3, None, 1): (8, OCT, None),
+        ("banda_larga", 1, oi, 1, None, 1): (3, OCT, None),  # published twice alike, without a speed
+        ("banda_larga", 1, oi, 1, "10M", 1): (4, OCT, DEC), ("banda_larga", 1, oi, 1, "10M", 2): (7, DEC, None),
+    }
+    assert len(rows) == E.fact_history(spark, folder).count()  # recorded once
+
+
+def test_deliveries_are_compared_with_the_one_before(spark, folder):
+    rows = E.delivery_comparison(spark, folder).collect()
+    got = {(r.delivered, r.service, r.data_referencia.month): (r.rows, r.acessos, r.prev_rows, r.prev_acessos, r.change_pct and str(r.change_pct)) for r in rows}
+    assert got == {
+        (OCT, presets.MOBILE, 1): (3, 35, None, None, None), (OCT, presets.MOBILE, 2): (2, 17, None, None, None),
+        (NOV, presets.MOBILE, 1): (3, 37, 3, 35, "5.71"), (NOV, presets.MOBILE, 2): (0, 0, 2, 17, "-100.00"),
+        (DEC, presets.MOBILE, 1): (2, 17, 3, 37, "-54.05"),
+        (OCT, presets.BROADBAND, 1): (2, 7, None, None, None), (NOV, presets.BROADBAND, 1): (0, 0, 2, 7, "-100.00"),
+        (DEC, presets.BROADBAND, 1): (2, 10, 0, 0, None),
+    }
+
+
 def test_municipality_changes(spark):
     files = [
         ("a.json", OCT, feed(town(1, "Um", "SP"), town(2, "Dois", "sp"), town(3, "Tres"), town(4, "Quatro", "RJ"), town(4, "Quatro", "RJ"))),
