@@ -570,6 +570,11 @@ def suspect_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.suspect_counts(_wh(spark, source_dir))
 
 
+def subscription_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's subscriptions in the next six months, and the same forecast of the last six."""
+    return S.subscription_forecast(_wh(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- deliveries of raw files
 
 _DELIVERED: dict[tuple, tuple[W.Warehouse, list[V.Delivery]]] = {}

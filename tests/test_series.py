@@ -45,5 +45,22 @@ def test_suspect_counts_equal_plain_python(spark, scratch):
     assert expected and len(found) == len(expected) and set(found) == expected
 
 
+def test_forecasts_follow_the_latest_level_and_learn_from_the_past_only(spark, scratch):
+    found = []
+    for last_months in (200, 900):
+        wh = warehouse_with_municipalities(spark, f"{scratch}/{last_months}")
+        counts = [100] * 12 + [200] * 11 + [0] + [last_months] * 6  # a new level, one gap, then the test months
+        store(wh, W.FATO_MOVEL, [(month(n), 1, 3550308, c) for n, c in enumerate(counts) if c])
+        store(wh, W.FATO_BANDA_LARGA, [(month(n), 1, code, 7) for n in range(11) for code in (3550308, 3304557)])
+        found.append({(r.tabela, r.sigla_uf, r.kind, r.data_referencia): (r.actual, r.forecast) for r in series.subscription_forecast(wh).collect()})
+    mobile, fixed = series.FACTS
+    for last_months, rows in zip((200, 900), found, strict=True):
+        assert [rows[mobile, "SP", "test", month(n)] for n in range(24, 30)] == [(last_months, 200.0)] * 6
+        assert [rows[mobile, "SP", "future", month(n)] for n in range(30, 36)] == [(None, float(last_months))] * 6
+        assert [rows[fixed, state, "future", month(n)] for state in ("SP", "RJ") for n in range(11, 17)] == [(None, 7.0)] * 12
+        assert len(rows) == 24  # eleven months are too few for a test
+
+
 def test_series_of_an_empty_warehouse(spark, scratch):
-    assert series.suspect_counts(warehouse_with_municipalities(spark, scratch)).count() == 0
+    wh = warehouse_with_municipalities(spark, scratch)
+    assert series.suspect_counts(wh).count() == series.subscription_forecast(wh).count() == 0
