@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemart import presets
+from telemart.functions.parsing import month_start_date
 from telemart.plans import deliveries as V
 from telemart.plans import diagnostics as D
 from telemart.plans import history as H
 from telemart.plans import panels as P
+from telemart.plans import providers
 from telemart.plans import reports as R
 from telemart.plans import series as S
 from telemart.plans import warehouse as W
-from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, load_municipalities
+from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, load_municipalities, read_journal
 from telemart.plans.refresh import (
     RefreshResult,
     fact_keys_and_totals,
@@ -575,6 +577,13 @@ def subscription_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.subscription_forecast(_wh(spark, source_dir))
 
 
+def provider_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The companies behind the operators of each service, with their size, reach and months of service."""
+    lw = loaded_warehouse(spark, source_dir)
+    broadband = _broadband_staged_raw(spark, source_dir).withColumn("data_referencia", month_start_date("ano", "mes"))
+    return providers.provider_directory(read_journal(lw.wh, lw.outcome(W.FATO_MOVEL)), broadband, lw.wh)
+
+
 # --------------------------------------------------------------------------- deliveries of raw files
 
 _DELIVERED: dict[tuple, tuple[W.Warehouse, list[V.Delivery]]] = {}

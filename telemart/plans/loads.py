@@ -414,7 +414,11 @@ def broadband_candidates(
     """Grain rows with operator id and validation reasons."""
     grains = broadband_grain_rows(lines, years, layouts, markers=True)
     ops = wh.table(W.DIM_OPERADORAS).select(F.col("nome_operadora").alias("operator"), "id_operadora")
-    grains = grains.join(F.broadcast(ops), "operator", "left")  # fixed seed of 6 operators
+    return checked_grains(grains.join(F.broadcast(ops), "operator", "left"), wh)  # fixed seed of 6 operators
+
+
+def checked_grains(grains: DataFrame, wh: W.Warehouse) -> DataFrame:
+    """Broadband sums with the rules that each breaks in ``reasons``."""
     grains = foreign_key_check(grains, wh.table(W.DIM_MUNICIPIOS), "cod_ibge", "cod_known")
     return validate_rows(grains, {
         "mes_range": ~F.col("mes").between(1, 12),
