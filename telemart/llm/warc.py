@@ -138,13 +138,21 @@ def _read(with_payload: bool) -> Callable:
         except (ValueError, zstandard.ZstdError) as problem:  # nothing after it can be found
             yield (*[None] * 7, str(problem))
 
+    def some(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), RECORD.types, strict=True)], schema=RECORD)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for data in batch.column(0):
-                found = list(rows(data.as_py()))
-                for i in range(0, len(found), 1000):
-                    columns = zip(*found[i : i + 1000], strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, RECORD.types, strict=True)], schema=RECORD)
+                for row in rows(data.as_py()):  # an archive's records together may not fit in memory
+                    found.append(row)
+                    size += len(row[6] or b"")
+                    if len(found) == 1000 or size >= ARCHIVE_BYTES:
+                        yield some(found)
+                        found, size = [], 0
+        if found:
+            yield some(found)
 
     return task
 

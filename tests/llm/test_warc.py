@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from telemart.llm import warc
@@ -31,3 +32,11 @@ def test_damage_is_reported(spark):
     for bad in (b"WARC/1.1\r\n\r\n", records[0].replace(b"payload 0", b"payload 1", 1), records[0] + b"x", records[0].replace(b"WARC/1.1", b"HTTP/1.1")):
         with pytest.raises(ValueError):
             warc.parse(bad)
+
+
+def test_records_are_read_in_batches_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1000)
+    data = warc.archive([warc.record(i, "u", b"x" * 300, None) for i in range(10)])
+    batches = list(warc._read(True)(iter([pa.RecordBatch.from_arrays([pa.array([data, data])], names=["content"])])))
+    assert [b.num_rows for b in batches] == [4] * 5
+    assert [i for b in batches for i in b.column(0).to_pylist()] == [*range(10)] * 2
