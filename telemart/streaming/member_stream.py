@@ -6,7 +6,7 @@ micro-batch (``foreachBatch``):
 
 1. buffers its lines in the state folder, partitioned by member and batch (a replayed
    batch overwrites its own partitions, so nothing is buffered twice);
-2. adds its per-member byte counts to a progress table; a member is complete once the
+2. adds its byte counts to those of the members still open, kept per batch; a member is complete once the
    bytes received (line lengths plus one newline each) reach its size in the archive
    listing;
 3. loads the lines of newly completed members with the batch load (staging, validation,
@@ -36,6 +36,7 @@ from telemart.plans.loads import LoadOutcome, load_broadband, load_mobile, offer
 from telemart.session import path_exists
 
 LINE_SCHEMA = "archive string, member_idx int, member string, line_no bigint, line string"
+PROGRESS_SCHEMA = "archive string, member_idx int, bytes long"
 
 
 @dataclass
@@ -67,32 +68,38 @@ class MemberStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _totals_before(self, batch_id: int) -> DataFrame:
+        """Bytes received per open member, as the last batch before this one left them."""
+        paths = (f"{self.progress}/{earlier}" for earlier in range(batch_id - 1, -1, -1))
+        last = next((path for path in paths if path_exists(self.spark, path)), None)
+        return self._read(last, PROGRESS_SCHEMA) if last else self.spark.createDataFrame([], PROGRESS_SCHEMA)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of landed lines."""
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "archive", "member_idx").parquet(self.pending))
-        received = batch.groupBy("batch_id", "archive", "member_idx").agg(
-            F.sum(F.octet_length("line") + 1).alias("bytes")
-        )
-        (received.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.progress))
+        keys = ["archive", "member_idx"]
+        received = batch.groupBy(*keys).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+        loaded = self._read(self.loaded, "archive string, member_idx int, batch_id long").select(*keys)
+        # The last batch's totals hold all that came before, so the work doesn't grow with the age of the stream.
+        still_open = self._totals_before(batch_id).join(loaded, keys, "left_anti")
+        totals = still_open.unionByName(received).groupBy(*keys).agg(F.sum("bytes").alias("bytes"))
+        totals.write.mode("overwrite").parquet(f"{self.progress}/{batch_id}")
 
-        progress = self._read(self.progress, "archive string, member_idx int, bytes long, batch_id long")
-        loaded = self._read(self.loaded, "archive string, member_idx int, batch_id long")
-        totals = progress.groupBy("archive", "member_idx").agg(F.sum("bytes").alias("bytes"))
         sizes = self.members.select("archive", F.col("member_idx").cast("int").alias("member_idx"), "size_bytes")
         complete = (
-            totals.join(sizes, ["archive", "member_idx"], "inner")
+            self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.progress}/{batch_id}").join(sizes, keys, "inner")
             .where(F.col("bytes") >= F.col("size_bytes"))
-            .join(loaded.select("archive", "member_idx"), ["archive", "member_idx"], "left_anti")
-            .select("archive", "member_idx")
+            .join(loaded, keys, "left_anti")
+            .select(*keys)
             .checkpoint(eager=True)
         )
         if complete.isEmpty():
             return
+        # Spark reads only the buffered partitions of these members, but looks for them only if their side has a filter.
         lines = self._read(self.pending, LINE_SCHEMA + ", batch_id long").join(
-            bounded_broadcast(complete), ["archive", "member_idx"], "left_semi"
+            bounded_broadcast(complete.where("member_idx >= 0")), keys, "left_semi"
         ).drop("batch_id")
         if self.service == presets.MOBILE:
             outcome = load_mobile(self.spark, lines, self.wh, self.years)
