@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from telemart import entrypoints as E
+from telemart import presets
+from telemart.plans import diagnostics
+from telemart.plans.refresh import incremental_member_load
+from telemart.plans.staging import service_layouts
 
 from .builders import BROADBAND_ARCHIVE, GOLDEN_BROADBAND, GOLDEN_FEED, GOLDEN_MOBILE, MOBILE_ARCHIVE, feed, line_table
 
@@ -66,3 +70,36 @@ def test_reports_of_a_small_warehouse(spark, landed):
     assert footprint["movel", "2024-02-01", "Vivo"] == (1, 1, 180)
     paths = {r.cod_ibge: (r.path, r.sigla_uf) for r in E.municipality_resolution_report(spark, landed).collect()}
     assert paths[3550308] == ("first", "SP") and paths[9000001] == ("second", "MT") and paths[9000002] == ("none", None)
+
+
+def test_repeated_lines_are_counted_within_and_across_members(spark):
+    members = [("A_2024.csv", "Empresa;Acessos\nTIM;1\nTIM;1\nOi;2"), ("B_2024.csv", "EMPRESA;acessos\nTIM;1\nOi;3"), ("C_2024.csv", "Acessos;Empresa\nOi;3")]
+    lines = {presets.MOBILE: line_table(spark, MOBILE_ARCHIVE, members), presets.BROADBAND: line_table(spark, BROADBAND_ARCHIVE, members[1:])}
+    found = diagnostics.duplicate_line_report(lines, {service: service_layouts(table, service) for service, table in lines.items()})
+    assert [tuple(r) for r in found.collect()] == [("movel", "empresa;acessos", "TIM;1", 3, 2)]
+
+
+def test_profile_of_the_month_columns(spark, landed):
+    profile = {(r.archive, r.member_idx, r.canonical): (r.cells, r.nulls, r.junk, r.out_of_range) for r in E.member_quality_profile(spark, landed).collect()}
+    assert profile[MOBILE_ARCHIVE, 0, "period"] == (18, 1, 1, 0)
+    assert profile[BROADBAND_ARCHIVE, 1, "mes"] == (3, 0, 0, 1) and profile[BROADBAND_ARCHIVE, 1, "cod_ibge"] == (3, 0, 1, 0)
+
+
+def test_shares_and_state_totals(spark, landed):
+    change = {r.nome_operadora: (float(r.prev_share_pct), float(r.market_share_pct), float(r.change_pp))
+              for r in E.operator_share_change(spark, landed).collect() if r.sigla_uf == "SP" and r.data_referencia.month == 2}
+    assert change == {"Claro": (25, 40, 15), "Vivo": (50, 60, 10), "TIM": (25, 0, -25)}
+    january = {r.sigla_uf: tuple(r)[2:] for r in E.state_service_summary(spark, landed).collect() if r.data_referencia.month == 1}
+    assert january == {"SP": (400, 70, 2, 2), "RJ": (0, 6, 1, 1)}
+    summed = {r.nome_operadora: (r.acessos, float(r.market_share_pct)) for r in E.market_share_summed(spark, landed).collect()
+              if r.sigla_uf == "SP" and r.data_referencia.month == 1}
+    assert summed == {"Claro": (150, 33.33), "Vivo": (200, 44.44), "TIM": (100, 22.22)}
+
+
+def test_later_members_and_a_wider_window_add_their_keys(spark, landed, scratch):
+    wide = E.backfill_window_load(spark, landed).collect()
+    assert len(wide) == 12 and [r.acessos_total for r in wide if r.ano == 2019] == [9] * 4
+    header, *rows = GOLDEN_MOBILE.split("\n")
+    lines = line_table(spark, MOBILE_ARCHIVE, [("A_2024_Colunas.csv", f"{header}\n{rows[0]}"), ("B_2024_Colunas.csv", f"{header}\n{rows[1]}\n{rows[2]}")])
+    wh, second = incremental_member_load(spark, feed(spark, GOLDEN_FEED), lines, scratch, split=1)
+    assert (second.inserted, second.skipped) == (2, 2) and wh.table("fato_movel").count() == 4
