@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from telemart import presets
 from telemart.operators.rows import first_row_per_key
+from telemart.plans import loads, series
 from telemart.plans import reports as R
 from telemart.plans import warehouse as W
 from telemart.plans.loads import load_mobile, mobile_candidates
-from telemart.plans.staging import service_layouts
+from telemart.plans.staging import broadband_staged_rows, service_layouts
 
-from .builders import GOLDEN_MOBILE, MOBILE_ARCHIVE, line_table, warehouse_with_municipalities
+from .builders import BROADBAND_ARCHIVE, GOLDEN_BROADBAND, GOLDEN_MOBILE, MOBILE_ARCHIVE, line_table, warehouse_with_municipalities
 
 
 def plan_of(df) -> str:
@@ -63,3 +64,25 @@ def test_staging_runs_without_python(spark, scratch):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
         assert python_node not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_cells_are_parsed_once(spark):
+    lines = line_table(spark, BROADBAND_ARCHIVE, [("Banda_Larga_2024.csv", GOLDEN_BROADBAND)])
+    plan = broadband_staged_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter" in line]
+    assert filters and not any("RLIKE" in line or "try_cast" in line for line in filters)
+
+
+def test_a_months_median_is_not_computed_again_for_each_neighbour(spark, scratch):
+    plan = series.suspect_counts(loaded(spark, scratch))._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(near" in plan
+    assert not any("transform(near" in line and "sort_array(near" in line or "array_sort" in line for line in plan.split("\n"))
+
+
+def test_a_large_mobile_journal_is_dealt_out_before_it_is_unfolded(spark, scratch, monkeypatch):
+    wh = warehouse_with_municipalities(spark, scratch)
+    outcome = load_mobile(spark, line_table(spark, MOBILE_ARCHIVE, [("Movel_2024_Colunas.csv", GOLDEN_MOBILE)]), wh)
+    whole = sorted(map(str, loads.offered_rows(wh, outcome).collect()))
+    monkeypatch.setattr(loads, "MONTHS_PER_TASK", 1)
+    assert loads.read_journal(wh, outcome).rdd.getNumPartitions() == outcome.offered == 10
+    assert sorted(map(str, loads.offered_rows(wh, outcome).collect())) == whole
