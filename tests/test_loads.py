@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from telemart.plans import loads
 from telemart.plans import reports as R
 from telemart.plans import warehouse as W
 from telemart.plans.loads import load_broadband, load_mobile, load_municipalities
@@ -312,3 +313,23 @@ def test_ids_stay_unique_after_an_interrupted_append(spark, scratch):
     load_mobile(spark, other, wh)
     ids = wh.table(W.FATO_MOVEL).select("id")
     assert ids.distinct().count() == ids.count() == 16
+
+
+def test_repeated_lines_are_dropped_before_months_are_unfolded(spark, scratch, monkeypatch):
+    """Counts are made up for the test."""
+    head = "Empresa;Código IBGE Município;2024-01;2024-02"
+    members = [
+        ("A_2024_Colunas.csv", "\n".join([head, "Claro;3550308;99999999999;2", "Claro;3550308;3;4", "Claro;3550308;5;6", "Claro;3550308;7;8"])),
+        ("B_2024_Colunas.csv", "\n".join([head + ";2024-03", "Claro;3550308;9;10;11", "Claro;3550308;12;13;14"])),
+    ]
+    wh = warehouse_with_municipalities(spark, scratch)
+    out = load_mobile(spark, line_table(spark, MOBILE_ARCHIVE, members), wh)
+    assert (out.offered, out.inserted, out.skipped, out.rejected) == (14, 3, 10, 1)
+    # The first valid count of each month: January's is on the second line.
+    assert sorted((r.mes, r.acessos_total) for r in wh.table(W.FATO_MOVEL).collect()) == [(1, 3), (2, 2), (3, 11)]
+
+    unfolded = []
+    whole = loads.explode_months
+    monkeypatch.setattr(loads, "explode_months", lambda lines: unfolded.append(lines.count()) or whole(lines))
+    assert loads.offered_rows(wh, out).count() == 3
+    assert unfolded == [3]  # one line for each set of valid months
