@@ -19,7 +19,7 @@ from telemart.functions.text import canonical_operator
 from telemart.operators.joins import bounded_broadcast
 from telemart.operators.rows import first_row_per_key, split_valid
 from telemart.plans import warehouse as W
-from telemart.plans.loads import BROADBAND_GRAIN, BROADBAND_MEASURES, BROADBAND_ORDER, MOBILE_ORDER, checked_grains
+from telemart.plans.loads import BROADBAND_GRAIN, BROADBAND_MEASURES, BROADBAND_ORDER, checked_grains, first_mobile_rows
 from telemart.session import materialize
 
 
@@ -50,11 +50,10 @@ def _company_keys(table: str) -> list[str]:
     return ["company" if key == "id_operadora" else key for key in W.FACT_KEYS[table]]
 
 
-def mobile_company_facts(journal: DataFrame, names: DataFrame) -> DataFrame:
-    """The first valid row of each month, company and municipality in a mobile load's journal."""
-    valid, _ = split_valid(journal)
-    named = valid.join(bounded_broadcast(names.select("empresa", "company")), "empresa")
-    return first_row_per_key(named, _company_keys(W.FATO_MOVEL), MOBILE_ORDER, null_safe=True)
+def mobile_company_facts(journal: DataFrame, months: int, names: DataFrame) -> DataFrame:
+    """The first valid row of each month, company and municipality in a mobile load's journal of so many ``months``."""
+    named = journal.join(bounded_broadcast(names.select("empresa", "company")), "empresa")
+    return first_mobile_rows(named, months, "company")
 
 
 def broadband_company_sums(staged: DataFrame) -> DataFrame:
@@ -100,16 +99,16 @@ def _directory(facts: DataFrame, names: DataFrame, table: str, wh: W.Warehouse)
     )
 
 
-def provider_directory(mobile_journal: DataFrame, broadband_staged: DataFrame, wh: W.Warehouse) -> DataFrame:
+def provider_directory(mobile_journal: DataFrame, months: int, broadband_staged: DataFrame, wh: W.Warehouse) -> DataFrame:
     """Companies of both services: usual name, number of spellings, operator, months of service and present size.
 
-    ``mobile_journal`` holds the validated monthly rows of a mobile load, ``broadband_staged`` staged rows with their raw names.
+    ``mobile_journal`` holds the lines of a mobile load with ``months`` in all, ``broadband_staged`` staged rows with their raw names.
     ``municipalities``, ``states`` (those with subscriptions) and ``acessos`` are those of the service's latest month, 0 for a company without facts in it.
     """
     sums = materialize(broadband_company_sums(broadband_staged), "providers")
-    mobile_names = materialize(spellings(mobile_journal.select("empresa", F.lit(1).alias("rows"))), "providers")
+    mobile_names = materialize(spellings(mobile_journal.select("empresa", F.col("n_months").alias("rows"))), "providers")
     broadband_names = materialize(spellings(sums), "providers")
     return reduce(DataFrame.unionByName, [
-        _directory(mobile_company_facts(mobile_journal, mobile_names), mobile_names, W.FATO_MOVEL, wh),
+        _directory(mobile_company_facts(mobile_journal, months, mobile_names), mobile_names, W.FATO_MOVEL, wh),
         _directory(broadband_company_facts(sums, broadband_names, wh), broadband_names, W.FATO_BANDA_LARGA, wh),
     ])
