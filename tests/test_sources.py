@@ -152,6 +152,15 @@ def test_extracted_lines_give_back_each_text(spark):
     assert member_lines(extract_members(files.where("false"))).count() == 0
 
 
+def test_lines_of_one_archive_are_dealt_out(spark, scratch):
+    text = "Ano;Mes\n" + "2024;1\n" * 100_000  # made up for the test
+    name = "acessos_banda_larga_fixa.zip"
+    files = spark.createDataFrame([(name, archive_of([("Dados_2024.csv", text)]))], "file string, content binary")
+    land_archives(files, scratch)
+    parts = spark.read.parquet(f"{scratch}/broadband_lines.parquet").groupBy(F.input_file_name()).count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == 100_001
+
+
 def test_manifest_on_landed_tables(spark, data_root):
     members = spark.read.parquet(f"{data_root}/sf0.001/archive_members.parquet")
     m = member_manifest(members)
