@@ -19,3 +19,14 @@ def test_reports_take_no_statistics_of_all_lines(spark, scratch):
     before = set(E._LAYOUTS)
     assert E.municipality_coverage_gaps(spark, scratch).count() == 1  # only the made-up Vila Nova has no fact
     assert set(E._LAYOUTS) == before
+
+
+def test_jobs_load_only_the_tables_they_read(spark, scratch):
+    feed(spark, GOLDEN_FEED).write.parquet(f"{scratch}/localities.parquet")
+    line_table(spark, MOBILE_ARCHIVE, [("Movel_2024_Colunas.csv", GOLDEN_MOBILE)]).write.parquet(f"{scratch}/mobile_lines.parquet")
+    line_table(spark, BROADBAND_ARCHIVE, [("Banda_Larga_2024.csv", GOLDEN_BROADBAND)]).write.parquet(f"{scratch}/broadband_lines.parquet")
+    before = set(E._LOADED)
+    assert E.mobile_skipped_duplicates(spark, scratch).count() > 0
+    assert E.approx_distinct_companies(spark, scratch).count() > 0
+    E.orphan_fact_rows(spark, scratch).collect()
+    assert set(E._LOADED) == before  # none of them needs both fact tables
