@@ -86,3 +86,10 @@ def test_a_large_mobile_journal_is_dealt_out_before_it_is_unfolded(spark, scratc
     monkeypatch.setattr(loads, "MONTHS_PER_TASK", 1)
     assert loads.read_journal(wh, outcome).rdd.getNumPartitions() == outcome.offered == 10
     assert sorted(map(str, loads.offered_rows(wh, outcome).collect())) == whole
+
+
+def test_first_rows_of_a_large_journal_stay_in_small_tasks(spark, scratch, monkeypatch):
+    wh = warehouse_with_municipalities(spark, scratch)
+    outcome = load_mobile(spark, line_table(spark, MOBILE_ARCHIVE, [("Movel_2024_Colunas.csv", GOLDEN_MOBILE)]), wh)
+    monkeypatch.setattr(loads, "MONTHS_PER_TASK", 1)
+    assert loads.offered_rows(wh, outcome).rdd.getNumPartitions() == outcome.offered == 10
