@@ -93,3 +93,15 @@ def test_first_rows_of_a_large_journal_stay_in_small_tasks(spark, scratch, monke
     outcome = load_mobile(spark, line_table(spark, MOBILE_ARCHIVE, [("Movel_2024_Colunas.csv", GOLDEN_MOBILE)]), wh)
     monkeypatch.setattr(loads, "MONTHS_PER_TASK", 1)
     assert loads.offered_rows(wh, outcome).rdd.getNumPartitions() == outcome.offered == 10
+
+
+def test_sums_of_a_large_journal_stay_in_small_tasks(spark, scratch, monkeypatch):
+    wh = warehouse_with_municipalities(spark, scratch)
+    members = [("Movel_2024_Colunas.csv", GOLDEN_MOBILE), ("Movel_2025_Colunas.csv", GOLDEN_MOBILE)]
+    outcome = load_mobile(spark, line_table(spark, MOBILE_ARCHIVE, members), wh, on_duplicate="sum")
+    journal, keys = loads.journal_lines(wh, outcome), list(W.FACT_KEYS[W.FATO_MOVEL])
+    whole = sorted(map(str, loads._sum_per_key(journal, 20, keys).collect()))
+    monkeypatch.setattr(loads, "MONTHS_PER_TASK", 1)
+    dealt = loads._sum_per_key(journal, 20, keys)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert sorted(map(str, dealt.collect())) == whole
