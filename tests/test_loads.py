@@ -98,6 +98,20 @@ def test_mobile_golden_summed(spark, scratch):
     assert pct[(FEB, "RJ", "Outras")] == Decimal("100.00")
 
 
+def test_summed_shares_do_not_depend_on_how_lines_are_dealt_out(spark, scratch, monkeypatch):
+    members = [("Movel_2024_Colunas.csv", GOLDEN_MOBILE), ("Movel_2025_Colunas.csv", GOLDEN_MOBILE)]
+    lines = line_table(spark, MOBILE_ARCHIVE, members)
+    found = []
+    for months in (loads.MONTHS_PER_TASK, 1):
+        monkeypatch.setattr(loads, "MONTHS_PER_TASK", months)
+        wh = warehouse_with_municipalities(spark, f"{scratch}/{months}")
+        load_mobile(spark, lines, wh, on_duplicate="sum")
+        found.append((shares(wh), {r.fonte_arquivo for r in wh.table(W.FATO_MOVEL).collect()}))
+    assert found[0] == found[1]
+    assert found[0][0][(JAN, "SP", "Claro")][2] == Decimal("33.33")
+    assert found[0][1] == {"Movel_2024_Colunas.csv"}
+
+
 def test_penetration_golden_and_null_as_zero(spark, scratch):
     wh = warehouse_with_municipalities(spark, scratch)
     load_mobile(spark, mobile_lines(spark), wh)
